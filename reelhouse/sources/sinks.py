@@ -1,67 +1,90 @@
-"""Writing warehouse tables safely.
+"""Storing warehouse tables so that readers never see a partial layer.
 
-``replace_table`` never leaves a half-written table behind: rows go to a
-fresh staging folder first and only a complete write is moved into place.
-Readers see either the old table or the new one.  Folders are addressed
-through Hadoop's FileSystem API, so the same code works on local disk, HDFS
-or an object store.
+A *layer* (bronze, silver, a quarantine ...) is a folder of versions:
+
+    <root>/<layer>/<version>/<table>/part-*.parquet
+    <root>/<layer>/_published/<version>
+
+A load writes every table of a new version first; only when all writes and
+checks have succeeded does it create the empty marker file
+``_published/<version>``.  Creating one file is atomic on every file system
+and object store, so readers - who always resolve the newest published
+version - see either the complete old layer or the complete new one.  A
+load that fails or stops leaves an unpublished version behind, which no
+reader ever resolves; nothing is deleted, so older versions stay available
+for audit and rollback until an operator expires them.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.session import warehouse_dir
 
+MARKERS = "_published"
+
 
-def _fs(spark: SparkSession, path: str):
+def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` and swap it in for the table at ``path``.
+class LayerStore:
+    """Versioned, atomically published tables of one layer under ``root``."""
 
-    The new rows are written beside the target; the old table is renamed to a
-    retired folder, the new one renamed into place, and the retired folder -
-    which this call created - removed.  A failure before the swap leaves the
-    old table untouched.
-    """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staging = f"{path}.__staging_{token}"
-    retired = f"{path}.__retired_{token}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
-    _, old = _fs(spark, retired)
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    had_old = bool(fs.exists(target))
-    if had_old and not fs.rename(target, old):
-        raise RuntimeError(f"could not retire {path}")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(old, target)
-        raise RuntimeError(f"could not publish {path}")
-    if had_old:
-        fs.delete(old, True)
+    def __init__(self, spark: SparkSession, root: str, layer: str):
+        self.spark = spark
+        self.root = root
+        self.layer = layer
+        self.base = os.path.join(root, layer)
+
+    def table_path(self, version: str, table: str) -> str:
+        return os.path.join(self.base, version, table)
+
+    def write(self, version: str, table: str, df: DataFrame) -> str:
+        """Write ``table`` into the unpublished ``version``; nothing becomes visible yet."""
+        path = self.table_path(version, table)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def publish(self, version: str) -> None:
+        """Make ``version`` the current one by creating its marker file."""
+        fs, marker = _jvm_fs(self.spark, os.path.join(self.base, MARKERS, version))
+        stream = fs.create(marker, False)
+        stream.close()
+
+    def current_version(self) -> str | None:
+        fs, markers = _jvm_fs(self.spark, os.path.join(self.base, MARKERS))
+        if not fs.exists(markers):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(markers)]
+        return max(names) if names else None
+
+    def read(self, table: str, version: str | None = None) -> DataFrame:
+        version = version or self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"layer {self.base} has no published version")
+        return self.spark.read.parquet(self.table_path(version, table))
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
 
 
 def store(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Replace the table ``name`` under ``root`` (default: the warehouse folder) and read it back."""
+    """Write ``df`` as a new published version of the one-table layer ``name`` and read it back."""
     spark = df.sparkSession
-    root = root or warehouse_dir(spark)
-    path = os.path.join(root, name)
-    replace_table(df, path)
-    return spark.read.parquet(path)
+    layer = LayerStore(spark, root or warehouse_dir(spark), name)
+    version = new_version()
+    layer.write(version, "data", df)
+    layer.publish(version)
+    return layer.read("data", version)
