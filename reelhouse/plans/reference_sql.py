@@ -405,3 +405,43 @@ LATE_FEED_EVENTS_SQL = """
 SELECT DISTINCT event_id, movieId, rated_at, arrived_at,
        CAST(epoch(arrived_at) - epoch(rated_at) AS BIGINT) AS delay_seconds
 FROM rating_feed WHERE epoch(arrived_at) - epoch(rated_at) > 86400"""
+
+# ---------------------------------------------------------------- rating change feed
+
+_MERGED_RATINGS_CTE = f"""
+typed AS (SELECT userId, movieId, rating, {_int_text('"timestamp"', "BIGINT")} AS ts FROM ratings),
+snap AS (
+  SELECT userId, movieId, rating,
+         CASE WHEN ts BETWEEN -62135596800 AND 253402300799
+              THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds(ts) END AS rated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY userId, movieId
+                                     ORDER BY ts DESC NULLS LAST, rating DESC NULLS LAST) AS rn FROM typed)
+  WHERE rn = 1
+),
+feed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userId, movieId
+                                              ORDER BY rated_at DESC, event_id DESC) AS rn
+                 FROM (SELECT DISTINCT * FROM rating_feed))
+  WHERE rn = 1
+),
+merged AS (
+  SELECT userId, movieId, rating, rated_at FROM feed WHERE op = 'upsert'
+  UNION ALL
+  SELECT s.userId, s.movieId, s.rating, s.rated_at FROM snap s
+  WHERE NOT EXISTS (SELECT 1 FROM feed f WHERE f.userId = s.userId AND f.movieId = s.movieId)
+)"""
+
+INCREMENTAL_RATINGS_UPSERT_SQL = _with(_MERGED_RATINGS_CTE) + " SELECT * FROM merged"
+STREAM_RATINGS_TO_SILVER_SQL = INCREMENTAL_RATINGS_UPSERT_SQL
+
+INCREMENTAL_FACT_MOVIE_SQL = _with(_MERGED_RATINGS_CTE) + f"""
+SELECT movieId, count(*) AS total_rating, {_rounded_mean("rating")} AS average_rating,
+       min(rated_at) AS earliest_rating, max(rated_at) AS latest_rating
+FROM merged GROUP BY movieId"""
+
+FEED_DEDUP_SQL = "SELECT DISTINCT event_id, userId, movieId, rating, rated_at, op, arrived_at FROM rating_feed"
+
+DAILY_MOVIE_RATING_COUNTS_SQL = """
+SELECT movieId, CAST(rated_at AS DATE) AS day, count(*) FILTER (WHERE op = 'upsert') AS upserts,
+       count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM (SELECT DISTINCT * FROM rating_feed) GROUP BY 1, 2"""
