@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -23,6 +25,10 @@ from pyspark.sql.types import StringType
 
 _SCALARS = (str, int, float, bool, type(None))
 
+# Ship this module's helpers to the executors by value, so Python workers can
+# run them without the package being installed on every machine.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _scalar_dict(value) -> bool:
     return (isinstance(value, dict)
