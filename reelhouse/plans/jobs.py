@@ -9,13 +9,17 @@ They build silver on the fly; the stored-table flow is in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
 from reelhouse.plans.layers import Layers
+from reelhouse.plans.warehouse import Warehouse, land_bronze_table, table_sources_in
+from reelhouse.session import warehouse_dir
 from reelhouse.sources.schemas import SILVER_MOVIE_WIDTHS
+from reelhouse.sources.sinks import new_version
 
 # ---------------------------------------------------------------- silver
 
@@ -174,34 +178,26 @@ def dim_person(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _fresh_root(spark: SparkSession, label: str) -> str:
-    import os
-
-    from reelhouse.session import warehouse_dir
-    from reelhouse.sources.sinks import new_version
     return os.path.join(warehouse_dir(spark), f"{label}-{new_version()}")
 
 
 def bronze_keywords(spark: SparkSession, location: str) -> DataFrame:
     """Copy the keywords source table unchanged into a bronze table."""
-    from reelhouse.plans.warehouse import land_bronze_table
     return land_bronze_table(spark, location, "keywords", _fresh_root(spark, "bronze_keywords"))
 
 
 def bronze_credits(spark: SparkSession, location: str) -> DataFrame:
     """Copy the credits source table unchanged into a bronze table."""
-    from reelhouse.plans.warehouse import land_bronze_table
     return land_bronze_table(spark, location, "credits", _fresh_root(spark, "bronze_credits"))
 
 
 def bronze_movie_metadata(spark: SparkSession, location: str) -> DataFrame:
     """Copy the movie_metadata source table unchanged into a bronze table."""
-    from reelhouse.plans.warehouse import land_bronze_table
     return land_bronze_table(spark, location, "movie_metadata", _fresh_root(spark, "bronze_movie_metadata"))
 
 
 def load_silver(spark: SparkSession, location: str) -> DataFrame:
     """Land the source tables in bronze, then rebuild silver; reports rows per silver table."""
-    from reelhouse.plans.warehouse import Warehouse, table_sources_in
     wh = Warehouse(spark, _fresh_root(spark, "warehouse"))
     wh.load_bronze(table_sources=table_sources_in(location))
     return wh.load_silver()
@@ -209,7 +205,6 @@ def load_silver(spark: SparkSession, location: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, location: str) -> DataFrame:
     """Land bronze and silver from the source tables, then publish the gold views."""
-    from reelhouse.plans.warehouse import Warehouse, table_sources_in
     wh = Warehouse(spark, _fresh_root(spark, "warehouse"))
     wh.load_bronze(table_sources=table_sources_in(location))
     wh.load_silver()

@@ -28,7 +28,7 @@ from reelhouse.plans import gold, silver
 from reelhouse.sources.csv import read_delimited
 from reelhouse.sources.schemas import BRONZE_DDL, CSV_SOURCES, SILVER_MOVIE_WIDTHS, TABLE_SOURCES
 from reelhouse.sources.sinks import LayerStore, new_version
-from reelhouse.sources.tables import copy_table, read_table
+from reelhouse.sources.tables import copy_table, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -206,7 +206,6 @@ class Warehouse:
 
 def table_sources_in(location: str, names=BRONZE_TABLES) -> dict[str, str]:
     """Paths of the named raw source tables stored under ``location``."""
-    from reelhouse.sources.tables import table_path
     return {n: table_path(location, n) for n in names}
 
 
