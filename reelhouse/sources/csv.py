@@ -29,6 +29,8 @@ def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
             .option("escape", "")
             .option("nullValue", "")
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
             .option("enforceSchema", True)
             .csv(path))
@@ -50,6 +52,8 @@ def read_quoted(spark: SparkSession, path: str, ddl: str, encoding: str = "UTF-8
             .option("nullValue", _UNQUOTED_EMPTY)
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", encoding)
             .csv(path))
 
@@ -62,6 +66,8 @@ def write_quoted(df: DataFrame, path: str, encoding: str = "UTF-16") -> None:
      .option("quote", '"')
      .option("escape", '"')
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("encoding", encoding)
      .csv(path))
 
