@@ -80,14 +80,22 @@ def company_extracted(movies: DataFrame) -> DataFrame:
                        cut("name", 200).alias("company_name"))
 
 
+def keep_allowed(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column``, ignoring case and trailing spaces, is one of ``values``.
+
+    The kept text is not normalised; NULL is never allowed.
+    """
+    wanted = [v.lower() for v in values]
+    return df.where(F.lower(F.rtrim(F.col(column))).isin(*wanted))
+
+
 def genre_extracted(movies: DataFrame, genres: tuple[str, ...] = CURATED_GENRES) -> DataFrame:
     """(movie_id, genre_id, genre_name) per listed genre among the curated names."""
     rows = unnest(movies.where(F.col("genres").isNotNull()), ["movie_id"],
                   parse_swapped_list("genres", ["id", "name"]))
     named = rows.select("movie_id", int_field("id").alias("genre_id"),
                         cut("name", 200).alias("genre_name"))
-    wanted = [g.lower() for g in genres]
-    return named.where(F.lower(F.rtrim(F.col("genre_name"))).isin(*wanted))
+    return keep_allowed(named, "genre_name", genres)
 
 
 def country_extracted(movies: DataFrame) -> DataFrame:

@@ -66,6 +66,20 @@ class Warehouse:
         self.silver = LayerStore(spark, root, "silver")
         self.steps: list[LoadStep] = []
 
+    # ------------------------------------------------------------ empty layers
+
+    def create_tables(self, layer: str) -> str:
+        """Publish a version of ``layer`` ('bronze' or 'silver') holding empty tables of the
+        declared schemas; returns the version."""
+        from reelhouse.sources.schemas import SILVER_DDL, schema_of
+        ddl = BRONZE_DDL if layer == "bronze" else SILVER_DDL
+        store = self.bronze if layer == "bronze" else self.silver
+        version = new_version()
+        for table, cols in ddl.items():
+            store.write(version, table, self.spark.createDataFrame([], schema_of(cols)))
+        store.publish(version)
+        return version
+
     # ------------------------------------------------------------ bronze
 
     def _write_counted(self, store: LayerStore, version: str, table: str, df: DataFrame, layer: str) -> LoadStep:

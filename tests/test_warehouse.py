@@ -118,3 +118,24 @@ def test_trial_run_writes_only_its_own_folder(spark, sf001):
     assert sorted(os.listdir(folder)) == ["trial"]
     assert spark.table("trial_dim_movies").count() == spark.read.parquet(f"{sf001}/movie_metadata.parquet").count()
     assert report.where(F.col("row_count") < 0).count() == 0
+
+
+def test_create_tables_publishes_empty_declared_tables(spark):
+    wh = Warehouse(spark, os.path.join(_folder(), "wh"))
+    wh.create_tables("silver")
+    movies = wh.silver.read("movies")
+    assert movies.count() == 0 and movies.columns[:3] == ["movie_id", "id", "imdb_id"]
+    wh.create_tables("bronze")
+    assert wh.bronze.read("ratings").dtypes == [("userId", "bigint"), ("movieId", "bigint"),
+                                                ("rating", "double"), ("timestamp", "string")]
+
+
+def test_tolerant_csv_read_counts_bad_lines(spark):
+    from reelhouse.sources.csv import TooManyBadLines
+    folder = _folder()
+    path = _csv(folder, "some_bad", "userId,movieId,rating,timestamp\n1,2,3.5,9\nx,2,1,1\n3,4,,\n")
+    rows = read_delimited(spark, path, BRONZE_DDL["ratings"], max_errors=1).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 3.5, "9"), (3, 4, None, None)]
+    worse = _csv(folder, "more_bad", "userId,movieId,rating,timestamp\nx,1,1,1\ny,1,1,1\n")
+    with pytest.raises(TooManyBadLines):
+        read_delimited(spark, worse, BRONZE_DDL["ratings"], max_errors=1)
