@@ -6,8 +6,6 @@ with the table and shuffle at most one row per distinct key value.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +38,11 @@ def width_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
         aggs.append(F.count_if(length > width).alias(f"v_{name}"))
         aggs.append(F.max(length).alias(f"m_{name}"))
     row = df.agg(*aggs)
-    parts = [row.select(F.lit(name).alias("column_name"), F.lit(width).cast("int").alias("width"),
-                        F.col(f"v_{name}").cast("bigint").alias("violations"),
-                        F.col(f"m_{name}").cast("int").alias("max_length"))
-             for name, width in widths.items()]
-    return reduce(DataFrame.unionAll, parts)
+    per_column = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(width).cast("int").alias("width"),
+                                    F.col(f"v_{name}").cast("bigint").alias("violations"),
+                                    F.col(f"m_{name}").cast("int").alias("max_length"))
+                           for name, width in widths.items()])
+    return row.select(F.inline(per_column))
 
 
 def require_no_rows(violations: DataFrame, check: str) -> None:

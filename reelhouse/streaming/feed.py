@@ -106,8 +106,10 @@ class RatingState:
         self.summary_path = os.path.join(root, "movie_summary")
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
+        # Rebalancing on the bucket groups each bucket's rows into few files;
+        # AQE splits a skewed bucket (the hot movie's) over several tasks.
         mode = "dynamic" if dynamic else "static"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("bucket").parquet(path))
 
     def initialise(self, ratings: DataFrame) -> None:
@@ -221,7 +223,7 @@ class EventStore:
         if self.exists():
             seen = self.read().where(F.col("day").isin(days)).select("event_id")
             events = events.join(seen, "event_id", "left_anti")
-        events.write.mode("append").partitionBy("day").parquet(self.path)
+        events.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
         return days
 
     def events(self) -> DataFrame:
@@ -242,7 +244,7 @@ class DailyCounts:
         counts = events.groupBy("day", "movieId").agg(
             F.count_if(F.col("op") == "upsert").alias("upserts"),
             F.count_if(F.col("op") == "delete").alias("deletes"))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.path))
 
     def read(self) -> DataFrame:
