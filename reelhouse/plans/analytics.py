@@ -169,6 +169,13 @@ def monthly_rating_activity(times: DataFrame) -> DataFrame:
         F.avg("rating").alias("average_rating"))
 
 
+def rating_activity_by_weekday(times: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday .. 7 = Saturday) and hour of the rating time: ratings and mean rating."""
+    dated = times.where(F.col("rating_date").isNotNull())
+    return dated.groupBy(F.dayofweek("rating_date").alias("weekday"), F.hour("rating_date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("average_rating"))
+
+
 def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
     """Per movie and rating value: how many rows hold it."""
     return (ratings.where(F.col("rating").isNotNull()).groupBy("movieId", "rating")
@@ -339,6 +346,10 @@ def job_monthly_rating_activity(spark: SparkSession, location: str) -> DataFrame
     return monthly_rating_activity(Layers(spark, location).rating_times)
 
 
+def job_rating_activity_by_weekday(spark: SparkSession, location: str) -> DataFrame:
+    return rating_activity_by_weekday(Layers(spark, location).rating_times)
+
+
 def job_movie_rating_histogram(spark: SparkSession, location: str) -> DataFrame:
     return movie_rating_histogram(Layers(spark, location).typed_ratings)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import cut, int_field, parse_swapped_list, unnest
-from reelhouse.functions.pyliteral import list_literal_as_json
+from reelhouse.functions.pyliteral import list_literal_as_json, literal_as_json
 from reelhouse.functions.times import epoch_to_timestamp, rounded_mean
 
 # Curated genre names kept by the genre extraction (compared ignoring ASCII case
@@ -206,3 +206,30 @@ def dim_person(cast: DataFrame, crew: DataFrame) -> DataFrame:
     """Distinct (person_id, name) pairs over cast and crew."""
     return (cast.select("person_id", "name").unionByName(crew.select("person_id", "name"))
             .distinct())
+
+
+# ---------------------------------------------------------------- collections
+
+COLLECTION_SCHEMA = "struct<`id`: string, `name`: string>"
+
+
+def collection_extracted(keyed_raw_movies: DataFrame) -> DataFrame:
+    """(movie_id, collection_id, collection_name) for catalogue rows that belong to a collection.
+
+    Silver drops ``belongs_to_collection``; this reads the raw cell (a Python
+    literal dict) of each keyed catalogue row.  Cells that are not such a
+    dict emit nothing.
+    """
+    raw = keyed_raw_movies.where(F.col("belongs_to_collection").isNotNull())
+    parsed = F.from_json(literal_as_json("belongs_to_collection"), COLLECTION_SCHEMA)
+    rows = raw.select("movie_id", parsed.alias("c")).where(F.col("c").isNotNull() & F.col("c.id").isNotNull())
+    return rows.select("movie_id", int_field("c.id").alias("collection_id"),
+                       cut("c.name", 200).alias("collection_name"))
+
+
+def dim_collection(extracted: DataFrame) -> DataFrame:
+    return distinct_pairs(extracted, ["collection_id", "collection_name"])
+
+
+def fact_collection(extracted: DataFrame) -> DataFrame:
+    return extracted.select("movie_id", "collection_id")

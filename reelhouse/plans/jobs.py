@@ -174,6 +174,16 @@ def dim_person(spark: SparkSession, location: str) -> DataFrame:
     return gold.dim_person(layers.cast, layers.crew)
 
 
+def dim_collection(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (collection_id, collection_name) of the collections catalogue rows belong to."""
+    return gold.dim_collection(Layers(spark, location).collections)
+
+
+def fact_collection(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between silver movies and their collection."""
+    return gold.fact_collection(Layers(spark, location).collections)
+
+
 # ---------------------------------------------------------------- stored layers
 
 

@@ -82,6 +82,11 @@ class Layers:
     def keyword_rows(self) -> DataFrame:
         return gold.keyword_extracted(self.keywords)
 
+    @cached_property
+    def collections(self) -> DataFrame:
+        keyed = silver.with_movie_id(self.raw("movie_metadata"), self.num_partitions)
+        return gold.collection_extracted(keyed)
+
     @cached_property
     def cast(self) -> DataFrame:
         return gold.cast_extracted(self.credits)

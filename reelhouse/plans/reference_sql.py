@@ -445,3 +445,18 @@ DAILY_MOVIE_RATING_COUNTS_SQL = """
 SELECT movieId, CAST(rated_at AS DATE) AS day, count(*) FILTER (WHERE op = 'upsert') AS upserts,
        count(*) FILTER (WHERE op = 'delete') AS deletes
 FROM (SELECT DISTINCT * FROM rating_feed) GROUP BY 1, 2"""
+
+# ---------------------------------------------------------------- added reports
+
+RATING_ACTIVITY_BY_WEEKDAY_SQL = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE) + """
+SELECT CAST(dayofweek(rating_date) + 1 AS INTEGER) AS weekday, CAST(hour(rating_date) AS INTEGER) AS hour,
+       count(*) AS ratings, avg(rating) AS average_rating
+FROM fact_ratings WHERE rating_date IS NOT NULL GROUP BY 1, 2"""
+
+_COMPLETENESS = ("overview", "tagline", "homepage", "poster_path", "runtime", "budget", "revenue",
+                 "genres", "production_companies", "production_countries", "spoken_languages")
+
+CATALOGUE_COMPLETENESS_SQL = _with(SILVER_MOVIES_CTE) + """
+SELECT CAST(floor(year(release_date) / 10) * 10 AS INTEGER) AS decade, count(*) AS movies, """ + ", ".join(
+    f"avg(CASE WHEN {c} IS NOT NULL THEN 1.0 ELSE 0.0 END) AS {c}_filled" for c in _COMPLETENESS) + """
+FROM silver_movies GROUP BY 1"""

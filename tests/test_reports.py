@@ -157,3 +157,17 @@ def test_drama_scores_rank_dramas_first(layers):
     neg = [r.drama_score for r in rows if r.label == 0]
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc >= 0.75
+
+
+def test_collections_read_raw_dicts(spark):
+    from reelhouse.plans import gold, silver
+    cols = silver.MOVIE_METADATA_COLUMNS
+    cells = ["{'id': 10, 'name': \"Saga's End\", 'poster_path': None, 'backdrop_path': None}",
+             "{'id': 10, 'name': \"Saga's End\", 'poster_path': '/a.jpg', 'backdrop_path': None}",
+             "{'id': 11, 'name': 'cut", None, "[]", "{'name': 'no id'}"]
+    rows = [tuple(str(i) if c == "id" else (cell if c == "belongs_to_collection" else None) for c in cols)
+            for i, cell in enumerate(cells, start=1)]
+    bronze = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    extracted = gold.collection_extracted(silver.with_movie_id(bronze, 2))
+    assert sorted(tuple(r) for r in extracted.collect()) == [(1, 10, "Saga's End"), (2, 10, "Saga's End")]
+    assert [tuple(r) for r in gold.dim_collection(extracted).collect()] == [(10, "Saga's End")]
