@@ -24,19 +24,20 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 _SCALARS = (str, int, float, bool, type(None))
+_SCALARS_NO_FLOAT = (str, int, bool, type(None))
 
 # Ship this module's helpers to the executors by value, so Python workers can
 # run them without the package being installed on every machine.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _scalar_dict(value) -> bool:
+def _scalar_dict(value, scalars=_SCALARS) -> bool:
     return (isinstance(value, dict)
             and all(isinstance(k, str) for k in value)
-            and all(isinstance(v, _SCALARS) for v in value.values()))
+            and all(isinstance(v, scalars) for v in value.values()))
 
 
-def literal_to_json(text: str | None, allow_dict: bool = False) -> str | None:
+def literal_to_json(text: str | None, allow_dict: bool = False, allow_float: bool = True) -> str | None:
     """JSON text of a Python literal list of flat dicts (or a flat dict when
     ``allow_dict``), or None when the text is not such a literal.
 
@@ -50,10 +51,11 @@ def literal_to_json(text: str | None, allow_dict: bool = False) -> str | None:
         value = ast.literal_eval(text.strip(" "))
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None
+    scalars = _SCALARS if allow_float else _SCALARS_NO_FLOAT
     if isinstance(value, list):
-        if not all(_scalar_dict(v) for v in value):
+        if not all(_scalar_dict(v, scalars) for v in value):
             return None
-    elif not (allow_dict and _scalar_dict(value)):
+    elif not (allow_dict and _scalar_dict(value, scalars)):
         return None
     try:
         out = json.dumps(value, ensure_ascii=False, allow_nan=False)
@@ -64,7 +66,7 @@ def literal_to_json(text: str | None, allow_dict: bool = False) -> str | None:
 
 @pandas_udf(StringType())
 def _list_literal_json(texts: pd.Series) -> pd.Series:
-    return pd.Series([literal_to_json(t) if isinstance(t, str) else None for t in texts],
+    return pd.Series([literal_to_json(t, allow_float=False) if isinstance(t, str) else None for t in texts],
                      dtype=object)
 
 
@@ -75,7 +77,8 @@ def _list_or_dict_literal_json(texts: pd.Series) -> pd.Series:
 
 
 def list_literal_as_json(x) -> Column:
-    """JSON text of a Python literal list of flat dicts, NULL otherwise."""
+    """JSON text of a Python literal list of flat dicts whose values are strings, integers,
+    None, True or False; NULL otherwise."""
     return _list_literal_json(F.col(x) if isinstance(x, str) else x)
 
 

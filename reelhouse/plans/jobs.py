@@ -19,35 +19,36 @@ from reelhouse.plans.layers import Layers
 from reelhouse.plans.warehouse import Warehouse, land_bronze_table, table_sources_in
 from reelhouse.session import warehouse_dir
 from reelhouse.sources.schemas import SILVER_MOVIE_WIDTHS
-from reelhouse.sources.sinks import new_version
+from reelhouse.sources.sinks import new_version, store
 
 # ---------------------------------------------------------------- silver
 
 
 def silver_movies(spark: SparkSession, location: str) -> DataFrame:
-    """Every raw catalogue row cleaned and typed, keyed by movie_id."""
-    return Layers(spark, location).movies
+    """Writes every raw catalogue row cleaned, typed and keyed by movie_id; returns the table."""
+    return store(Layers(spark, location).movies, "silver/movies")
 
 
 def silver_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """Every raw rating typed and keyed by rating_id."""
-    return Layers(spark, location).ratings
+    """Writes every raw rating typed and keyed by rating_id; returns the table."""
+    return store(Layers(spark, location).ratings, "silver/ratings")
 
 
 def silver_links(spark: SparkSession, location: str) -> DataFrame:
-    """The id map, after its unique non-NULL key has been checked."""
-    layers = Layers(spark, location)
-    links = layers.links
+    """Writes the id map once its unique non-NULL key has been checked; a violation raises."""
+    links = Layers(spark, location).links
     checks.require_no_rows(checks.key_violations(links, "movieId", "links"), "links key check")
-    return links
+    return store(links, "silver/links")
 
 
 def silver_credits(spark: SparkSession, location: str) -> DataFrame:
-    return Layers(spark, location).credits
+    """Writes credits with shape-tested lists and validated ids; returns the table."""
+    return store(Layers(spark, location).credits, "silver/credits")
 
 
 def silver_keywords(spark: SparkSession, location: str) -> DataFrame:
-    return Layers(spark, location).keywords
+    """Writes keywords with validated ids and shape-tested lists; returns the table."""
+    return store(Layers(spark, location).keywords, "silver/keywords")
 
 
 def clean_movie_identifiers(spark: SparkSession, location: str) -> DataFrame:

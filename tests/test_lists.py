@@ -105,3 +105,11 @@ def test_repair_json_lists_keeps_other_cells(spark):
     assert again == out
     movies = spark.createDataFrame([(1, out["genres"])], "movie_id bigint, production_companies string")
     assert [tuple(r) for r in gold.company_extracted(movies).collect()] == [(1, 1, "L'Atelier")]
+
+
+def test_credit_lists_reject_floats_but_repairs_keep_them(spark):
+    assert literal_to_json("[{'id': 1, 'x': 1.5}]", allow_float=False) is None
+    assert literal_to_json("[{'id': 1, 'x': 1.5}]") == '[{"id": 1, "x": 1.5}]'
+    credits = spark.createDataFrame([("[{'id': 1, 'name': 'a', 'order': 0.5}]", None, 1)],
+                                    "cast string, crew string, id int")
+    assert gold.cast_extracted(credits).count() == 0
