@@ -171,3 +171,54 @@ def test_collections_read_raw_dicts(spark):
     extracted = gold.collection_extracted(silver.with_movie_id(bronze, 2))
     assert sorted(tuple(r) for r in extracted.collect()) == [(1, 10, "Saga's End"), (2, 10, "Saga's End")]
     assert [tuple(r) for r in gold.dim_collection(extracted).collect()] == [(10, "Saga's End")]
+
+
+def _literal_list(text):
+    import ast
+    try:
+        value = ast.literal_eval(text.strip(" "))
+    except (ValueError, SyntaxError):
+        return None
+    ok = isinstance(value, list) and all(
+        isinstance(d, dict) and all(isinstance(k, str) for k in d)
+        and all(isinstance(v, (str, int, bool, type(None))) for v in d.values()) for d in value)
+    return value if ok else None
+
+
+def _int_or_none(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def test_credits_extractions_and_directors_match_brute_force(layers):
+    credits = layers.credits.collect()
+    crew, cast = [], []
+    for r in credits:
+        for column, out in (("crew", crew), ("cast", cast)):
+            items = _literal_list(r[column]) if r[column] is not None else None
+            for d in items or []:
+                out.append((r.id, _int_or_none(d.get("id")), d.get("name"),
+                            d.get("job") if column == "crew" else d.get("character")))
+    got_crew = sorted((r.id, r.person_id, r.name, r.job) for r in layers.crew.collect())
+    got_cast = sorted((r.id, r.person_id, r.name, r.character) for r in layers.cast.collect())
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(got_crew, key=key) == sorted(crew, key=key)
+    assert sorted(got_cast, key=key) == sorted(cast, key=key)
+
+    links = layers.links.collect()
+    per_movie = {}
+    for r in layers.typed_ratings.select("movieId").collect():
+        per_movie[r.movieId] = per_movie.get(r.movieId, 0) + 1
+    rated_ids = {lk.tmdbId for lk in links if lk.tmdbId is not None and per_movie.get(lk.movieId)}
+    films = {}
+    for movie_id, person, _, job in crew:
+        if job == "Director" and person is not None:
+            films.setdefault(person, set())
+            if movie_id is not None:
+                films[person].add(movie_id)
+    want = {}
+    for person, ids in films.items():
+        movie_ids = {lk.movieId for lk in links if lk.tmdbId in ids}
+        want[person] = (len(ids), len(ids & rated_ids), sum(per_movie.get(m, 0) for m in movie_ids))
+    got = {r.person_id: (r.films, r.rated_films, r.ratings)
+           for r in quality.director_summary(layers.crew, layers.links, layers.typed_ratings).collect()}
+    assert got == want
