@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.times import rounded_mean
 from reelhouse.operators.topk import top_k_per_group
 from reelhouse.plans import gold
 from reelhouse.plans.layers import Layers

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
 from reelhouse.sources.csv import read_delimited
-from reelhouse.sources.schemas import BRONZE_DDL, CSV_SOURCES, SILVER_MOVIE_WIDTHS, TABLE_SOURCES
+from reelhouse.sources.schemas import BRONZE_DDL, SILVER_MOVIE_WIDTHS
 from reelhouse.sources.sinks import LayerStore, new_version
 from reelhouse.sources.tables import copy_table, read_table, table_path
 
@@ -236,6 +236,3 @@ def land_bronze_csv(spark: SparkSession, csv_path: str, name: str, root: str) ->
     wh.load_bronze(csv_sources={name: csv_path})
     return wh.bronze.read(name)
 
-
-__all__ = ["Warehouse", "CSV_SOURCES", "TABLE_SOURCES", "table_sources_in", "land_bronze_table",
-           "land_bronze_csv"]
