@@ -26,6 +26,20 @@ from reelhouse.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 MAX_KEY_PARTITIONS = 1_000_000
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def key_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Range partitions for numbering ``df``: its estimated size over ``target_bytes``,
+    at least the cluster's default parallelism, so partitions stay a few hundred MB
+    whatever the table size."""
+    spark = df.sparkSession
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    wanted = -(-size // target_bytes)
+    return max(1, min(MAX_KEY_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism)))
 
 
 def _ordering(cols: list) -> list[Column]:
@@ -42,11 +56,12 @@ def with_sequence_key(df: DataFrame, key: str, order_by: list, num_partitions: i
 
     Rows equal in every ordering column are numbered in an arbitrary but
     fixed order.  The result is checkpointed, so it is computed once.
+    ``num_partitions`` defaults to ``key_partitions(df)``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = key_partitions(df)
     num_partitions = max(1, min(int(num_partitions), MAX_KEY_PARTITIONS))
     ordering = _ordering(order_by)
     tie = "_key_tie"

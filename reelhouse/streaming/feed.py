@@ -95,15 +95,49 @@ def movie_summary(state: DataFrame) -> DataFrame:
         F.max("rated_at").alias("latest_rating"))
 
 
+BUCKET_MARKER = "_buckets_"
+TARGET_BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 65536
+
+
 class RatingState:
-    """The stored current-ratings table and its per-movie summary under ``root``."""
+    """The stored current-ratings table and its per-movie summary under ``root``.
+
+    The number of movie buckets is fixed when the state is created - given,
+    or sized from the snapshot at about 256 MB per bucket - and recorded
+    beside the state, so every later run merges with the same bucketing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
         self.state_path = os.path.join(root, "current_ratings")
         self.summary_path = os.path.join(root, "movie_summary")
+        self.buckets = self._recorded_buckets() or buckets
+
+    def _recorded_buckets(self) -> int | None:
+        from reelhouse.sources.sinks import _jvm_fs
+        fs, root = _jvm_fs(self.spark, self.root)
+        if not fs.exists(root):
+            return None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(BUCKET_MARKER):
+                return int(name[len(BUCKET_MARKER):])
+        return None
+
+    def _record_buckets(self) -> None:
+        from reelhouse.sources.sinks import _jvm_fs
+        fs, marker = _jvm_fs(self.spark, os.path.join(self.root, f"{BUCKET_MARKER}{self.buckets}"))
+        if not fs.exists(marker):
+            fs.create(marker, False).close()
+
+    def _size_buckets(self, ratings: DataFrame) -> int:
+        try:
+            size = int(ratings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        except Exception:
+            size = 0
+        return max(STATE_BUCKETS, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
         # Rebalancing on the bucket groups each bucket's rows into few files;
@@ -114,6 +148,9 @@ class RatingState:
 
     def initialise(self, ratings: DataFrame) -> None:
         """Start from the snapshot of typed silver ratings (replaces any earlier state here)."""
+        if self.buckets is None:
+            self.buckets = self._size_buckets(ratings)
+        self._record_buckets()
         state = snapshot_rows(ratings, self.buckets)
         self._write(state, self.state_path, dynamic=False)
         self._write(movie_summary(self.spark.read.parquet(self.state_path)), self.summary_path, dynamic=False)
@@ -124,6 +161,8 @@ class RatingState:
     def apply(self, feed: DataFrame) -> int:
         """Merge a batch of feed events; rewrites only the touched buckets. Returns their number."""
         checkpoint_dir(self.spark)
+        if self.buckets is None:
+            raise RuntimeError(f"no current-ratings state under {self.root}; initialise it first")
         changes = feed_rows(feed, self.buckets)
         touched = sorted(r[0] for r in changes.select("bucket").distinct().collect())
         if not touched:
