@@ -104,6 +104,32 @@ def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame,
                        _mean_from_parts(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"))
 
 
+def collection_rating_summary(collection_rows: DataFrame, movies: DataFrame, links: DataFrame,
+                              ratings: DataFrame) -> DataFrame:
+    """Per collection: catalogue movies, rated movies, ratings and their rounded mean.
+
+    A rating reaches a collection through its movieId, the id map and the
+    catalogue id; each (collection, movieId) is counted once, so a rating
+    counts once per collection even through repeated catalogue rows.
+    """
+    members = (collection_rows.where(F.col("collection_id").isNotNull()).select("collection_id", "movie_id")
+               .distinct().join(movies.select("movie_id", "id"), "movie_id"))
+    per_movie = per_movie_ratings(ratings)
+    rated_ids = rated_catalogue_ids(ratings, links)
+    movie_counts = (members.join(rated_ids, F.col("id") == F.col("rated_id"), "left")
+                    .groupBy("collection_id").agg(F.count(F.lit(1)).alias("movies"),
+                                                  F.count("rated_id").alias("rated_movies")))
+    reach = (members.where(F.col("id").isNotNull())
+             .join(links.where(F.col("tmdbId").isNotNull()), F.col("id") == F.col("tmdbId"))
+             .select("collection_id", "movieId").distinct().join(per_movie, "movieId"))
+    sums = reach.groupBy("collection_id").agg(F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"),
+                                              F.sum("rating_sum").alias("rating_sum"))
+    out = movie_counts.join(sums, "collection_id", "left")
+    return out.select("collection_id", F.col("movies").cast("bigint"), F.col("rated_movies").cast("bigint"),
+                      F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
+                      _mean_from_parts(F.col("rating_sum"), F.col("rated")).alias("average_rating"))
+
+
 def top_rated_movies(ratings: DataFrame, k: int = 100, min_ratings: int = 50) -> DataFrame:
     """The k best-rated movies among those with at least ``min_ratings`` ratings."""
     per_movie = (ratings.where(F.col("rating").isNotNull()).groupBy("movieId")
@@ -322,6 +348,11 @@ def job_user_genre_affinity(spark: SparkSession, location: str) -> DataFrame:
     return user_genre_affinity(layers.typed_ratings, layers.links, layers.movies, layers.genres)
 
 
+def job_collection_rating_summary(spark: SparkSession, location: str) -> DataFrame:
+    layers = Layers(spark, location)
+    return collection_rating_summary(layers.collections, layers.movies, layers.links, layers.typed_ratings)
+
+
 def job_top_rated_movies(spark: SparkSession, location: str) -> DataFrame:
     return top_rated_movies(Layers(spark, location).typed_ratings)
 

@@ -222,3 +222,32 @@ def test_credits_extractions_and_directors_match_brute_force(layers):
     got = {r.person_id: (r.films, r.rated_films, r.ratings)
            for r in quality.director_summary(layers.crew, layers.links, layers.typed_ratings).collect()}
     assert got == want
+
+
+def test_collection_summary_matches_brute_force(layers):
+    members = {}
+    movie_ids = {r.movie_id: r.id for r in layers.movies.select("movie_id", "id").collect()}
+    for r in layers.collections.collect():
+        if r.collection_id is not None and r.movie_id in movie_ids:
+            members.setdefault(r.collection_id, set()).add(r.movie_id)
+    links = layers.links.collect()
+    per_movie, sums = {}, {}
+    for r in layers.typed_ratings.select("movieId", "rating").collect():
+        per_movie[r.movieId] = per_movie.get(r.movieId, 0) + 1
+        if r.rating is not None:
+            s, c = sums.get(r.movieId, (0.0, 0))
+            sums[r.movieId] = (s + r.rating, c + 1)
+    rated_ids = {lk.tmdbId for lk in links if lk.tmdbId is not None and per_movie.get(lk.movieId)}
+    want = {}
+    for cid, mids in members.items():
+        ids = {movie_ids[m] for m in mids if movie_ids[m] is not None}
+        reach = {lk.movieId for lk in links if lk.tmdbId in ids and lk.movieId in per_movie}
+        total = sum(sums.get(m, (0.0, 0))[0] for m in reach)
+        n = sum(sums.get(m, (0.0, 0))[1] for m in reach)
+        mean = None if n == 0 else math.floor(100 * total / n + 0.5 + 1e-9) / 100
+        want[cid] = (len(mids), sum(1 for m in mids if movie_ids[m] in rated_ids),
+                     sum(per_movie[m] for m in reach), mean)
+    got = {r.collection_id: (r.movies, r.rated_movies, r.ratings, r.average_rating)
+           for r in analytics.collection_rating_summary(layers.collections, layers.movies, layers.links,
+                                                        layers.typed_ratings).collect()}
+    assert got == want
