@@ -27,9 +27,14 @@ class Layers:
         return self.sources.raw(name)
 
     # silver
+    @cached_property
+    def keyed_catalogue(self) -> DataFrame:
+        """Raw catalogue rows with their movie_id (numbered once per object)."""
+        return silver.with_movie_id(self.raw("movie_metadata"), self.num_partitions)
+
     @cached_property
     def movies(self) -> DataFrame:
-        return silver.silver_movies(self.raw("movie_metadata"), self.num_partitions)
+        return silver.clean_keyed_movies(self.keyed_catalogue)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -84,8 +89,7 @@ class Layers:
 
     @cached_property
     def collections(self) -> DataFrame:
-        keyed = silver.with_movie_id(self.raw("movie_metadata"), self.num_partitions)
-        return gold.collection_extracted(keyed)
+        return gold.collection_extracted(self.keyed_catalogue)
 
     @cached_property
     def cast(self) -> DataFrame:

@@ -76,14 +76,18 @@ def with_movie_id(bronze_movies: DataFrame, num_partitions: int | None = None) -
     return with_sequence_key(bronze_movies, "movie_id", order, num_partitions)
 
 
-def silver_movies(bronze_movies: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Typed catalogue: key ``movie_id``, 23 cleaned columns and ``status_groups``."""
-    keyed = with_movie_id(bronze_movies, num_partitions)
+def clean_keyed_movies(keyed: DataFrame) -> DataFrame:
+    """Silver movie columns of raw catalogue rows that already carry ``movie_id``."""
     rules = movie_rules()
     cols = [F.col("movie_id")] + [rules[c].alias(c) for c in SILVER_MOVIE_COLUMNS[1:]]
     return keyed.select(*cols)
 
 
+def silver_movies(bronze_movies: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Typed catalogue: key ``movie_id``, 23 cleaned columns and ``status_groups``."""
+    return clean_keyed_movies(with_movie_id(bronze_movies, num_partitions))
+
+
 def movie_report(bronze_movies: DataFrame, names: list[str], num_partitions: int | None = None) -> DataFrame:
     """``movie_id`` and the named cleaned columns, for the per-group cleansing reports."""
     keyed = with_movie_id(bronze_movies, num_partitions)

@@ -70,3 +70,21 @@ def test_dim_person_is_the_distinct_pairs_of_cast_and_crew(spark, sf001):
     pairs = {(r.person_id, r.name) for r in layers.cast.collect()} | {(r.person_id, r.name) for r in layers.crew.collect()}
     got = [tuple(r) for r in gold.dim_person(layers.cast, layers.crew).collect()]
     assert len(got) == len(set(got)) and set(got) == pairs
+
+
+def test_transcode_keeps_every_character(spark):
+    import os
+    import tempfile
+
+    from reelhouse.sources.csv import transcode, write_quoted
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up catalogue cells with line breaks, quotes, commas and empty versus NULL text
+    rows = [("a,b", 'say "hi"\nline two', None), ("", "L'Atelier 雨\r\nnext", "x"), (None, "  padded  ", "")]
+    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
+    write_quoted(df, os.path.join(folder, "src"), "UTF-8")
+    back = transcode(spark, os.path.join(folder, "src"), os.path.join(folder, "utf16"),
+                     "c1 string, c2 string, c3 string")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    raw = open([os.path.join(folder, "utf16", f) for f in os.listdir(os.path.join(folder, "utf16"))
+                if f.endswith(".csv")][0], "rb").read()
+    assert raw[:2] in (b"\xfe\xff", b"\xff\xfe") or raw[1:2] == b"\x00" or raw[:1] == b"\x00"
