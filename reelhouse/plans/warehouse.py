@@ -20,8 +20,7 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
@@ -84,9 +83,10 @@ class Warehouse:
 
     def _write_counted(self, store: LayerStore, version: str, table: str, df: DataFrame, layer: str) -> LoadStep:
         start = time.monotonic()
-        obs = Observation(f"{layer}_{table}_{version}")
-        store.write(version, table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        step = LoadStep(layer, table, int(obs.get["rows"]), time.monotonic() - start)
+        path = store.write(version, table, df)
+        # The row count comes from the written files' footers, not a second pass over the data.
+        rows = self.spark.read.parquet(path).count()
+        step = LoadStep(layer, table, int(rows), time.monotonic() - start)
         log.info("%s.%s: %d rows in %.1f s", layer, table, step.rows, step.seconds)
         self.steps.append(step)
         return step

@@ -148,7 +148,11 @@ def test_rating_prediction_beats_the_movie_mean(layers):
     assert rmse(model) <= 0.97 * rmse(base)
 
 
-def test_drama_scores_rank_dramas_first(layers):
+def test_drama_scores_rank_dramas_first(spark, layers):
+    # a session that has used observed metrics must still score
+    from pyspark.sql import Observation
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     scores = learning.genre_from_overview(layers.movies, layers.genres)
     labels = learning.drama_labels(layers.movies, layers.genres)
     rows = scores.join(labels, "movie_id").select("drama_score", "label").collect()
