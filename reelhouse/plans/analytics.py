@@ -89,17 +89,16 @@ def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame,
                         genre_rows: DataFrame) -> DataFrame:
     """Per user and curated genre: ratings and their exact mean.
 
-    Ratings are first reduced per (user, movie); the genre map is
-    catalogue-sized.
+    Each rating joins the distinct genres of its movieId (a catalogue-sized
+    map, broadcast when its measured size allows), so it counts once per
+    genre; one aggregation with map-side combining then shuffles at most one
+    row per (user, genre) and task.
     """
-    per_pair = ratings.groupBy("userId", "movieId").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"),
-        F.sum("rating").alias("rating_sum"))
     mg = movie_genres(links, movies, genre_rows).select("movieId", "genre_id").distinct()
-    joined = per_pair.join(mg, "movieId")
+    joined = ratings.select("userId", "movieId", "rating").join(mg, "movieId")
     sums = joined.groupBy("userId", "genre_id").agg(
-        F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"),
-        F.sum("rating_sum").alias("rating_sum"))
+        F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("rated"),
+        F.sum("rating").alias("rating_sum"))
     return sums.select("userId", "genre_id", F.col("ratings").cast("bigint"),
                        _mean_from_parts(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"))
 
