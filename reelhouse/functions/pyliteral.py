@@ -76,6 +76,12 @@ def _list_or_dict_literal_json(texts: pd.Series) -> pd.Series:
                       for t in texts], dtype=object)
 
 
+# Marked non-deterministic so the optimizer neither infers filters that call the
+# reader a second time nor moves those calls below a repartition.
+_list_literal_json = _list_literal_json.asNondeterministic()
+_list_or_dict_literal_json = _list_or_dict_literal_json.asNondeterministic()
+
+
 def list_literal_as_json(x) -> Column:
     """JSON text of a Python literal list of flat dicts whose values are strings, integers,
     None, True or False; NULL otherwise."""

@@ -174,10 +174,24 @@ CAST_FIELDS = ["id", "name", "character", "order", "gender"]
 CREW_FIELDS = ["id", "name", "department", "job", "gender"]
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    The literal reader is the one per-row Python step; when the source sits in
+    fewer partitions than there are cores (a handful of large files), a
+    round-robin repartition lets every core share that work.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _credit_elements(credits: DataFrame, column: str, fields: list[str]) -> DataFrame:
     """One row per element of a credits list, read as a Python literal."""
     schema = "array<struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">>"
-    src = credits.where(F.col(column).isNotNull()).select(
+    lists = _spread(credits.where(F.col(column).isNotNull()).select("id", column))
+    src = lists.select(
         F.col("id").alias("credit_movie_id"),
         F.from_json(list_literal_as_json(column), schema).alias("elements"))
     return src.select("credit_movie_id", F.inline("elements"))
