@@ -242,22 +242,23 @@ def top_movies_per_year(times: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("year").cast("int"), "rank", "movieId", "ratings")
 
 
-def user_rating_sessions(times: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: str = "hour") -> DataFrame:
     """Per user: maximal runs of ratings each at most ``gap_minutes`` after the previous.
 
-    Sessions are first found within (user, day) slices, so no task holds all
-    of one heavy user's ratings; the slice sessions are then chained across
-    slice borders with a second, much smaller window.
+    Sessions are first found within (user, hour) slices, so no task sorts more
+    than one hour of one user's ratings; the slice sessions are then chained
+    across slice borders by a second window over those pieces, at most one per
+    active hour of a user.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     dated = times.where(F.col("rating_date").isNotNull()).select(
-        "userId", "rating_date", F.to_date("rating_date").alias("_day"))
-    w = Window.partitionBy("userId", "_day").orderBy("rating_date")
+        "userId", "rating_date", F.date_trunc(slice_unit, "rating_date").alias("_slice"))
+    w = Window.partitionBy("userId", "_slice").orderBy("rating_date")
     prev = F.lag("rating_date").over(w)
     starts = dated.withColumn("_new", F.when(prev.isNull() | (F.col("rating_date") > prev + gap), 1)
                               .otherwise(0))
     local = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy("userId", "_day", "_sid").agg(
+    pieces = local.groupBy("userId", "_slice", "_sid").agg(
         F.min("rating_date").alias("start"), F.max("rating_date").alias("end"),
         F.count(F.lit(1)).alias("n"))
     w2 = Window.partitionBy("userId").orderBy("start", "end")

@@ -255,3 +255,25 @@ def test_collection_summary_matches_brute_force(layers):
            for r in analytics.collection_rating_summary(layers.collections, layers.movies, layers.links,
                                                         layers.typed_ratings).collect()}
     assert got == want
+
+
+def test_sessions_chain_across_slices(spark):
+    import datetime as dt
+    base = dt.datetime(2017, 3, 1, 22, 50)
+    times = {1: [base + dt.timedelta(minutes=20 * i) for i in range(20)],          # one long chain over midnight
+             2: [base, base + dt.timedelta(minutes=30), base + dt.timedelta(minutes=60, seconds=1)],
+             3: [base, base, base + dt.timedelta(hours=5)]}                          # repeated time, then a gap
+    rows = [(u, None, 4.0, t) for u, ts in times.items() for t in ts]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, rating_date timestamp_ntz")
+    got = sorted(tuple(r) for r in analytics.user_rating_sessions(df).collect())
+    want = []
+    for u, ts in times.items():
+        ts = sorted(ts)
+        start, prev, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - prev > dt.timedelta(minutes=30):
+                want.append((u, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.append((u, start, prev, n))
+    assert got == sorted(want)
