@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.times import epoch_to_timestamp
 from reelhouse.session import checkpoint_dir
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 8  # the fewest movie buckets a sized state gets
 SNAPSHOT_SOURCE = 0
 FEED_SOURCE = 1
 
