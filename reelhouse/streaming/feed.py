@@ -172,8 +172,8 @@ class RatingState:
         # are materialised first; a reliable checkpoint also survives executor loss.
         merged = merge_rows(old, changes).checkpoint(eager=True)
         self._write(merged, self.state_path, dynamic=True)
-        fresh = self.state().where(F.col("bucket").isin(touched))
-        self._write(movie_summary(fresh), self.summary_path, dynamic=True)
+        # merged holds every row of the touched buckets, so their summary comes from it directly
+        self._write(movie_summary(merged), self.summary_path, dynamic=True)
         return len(touched)
 
     def current(self) -> DataFrame:
