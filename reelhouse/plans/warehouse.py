@@ -47,6 +47,9 @@ class LoadStep:
     seconds: float
 
 
+LOAD_LOG_DDL = "version string, layer string, object_name string, row_count bigint, seconds double"
+
+
 def _report(spark: SparkSession, steps: list[LoadStep], name_col: str, with_layer: bool = False) -> DataFrame:
     rows = [((s.layer,) if with_layer else ()) + (s.name, int(s.rows)) for s in steps]
     ddl = (("layer string, " if with_layer else "") + f"{name_col} string, row_count bigint")
@@ -65,6 +68,21 @@ class Warehouse:
         self.silver = LayerStore(spark, root, "silver")
         self.steps: list[LoadStep] = []
 
+    # ------------------------------------------------------------ load log
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_load_log"
+
+    def _log(self, version: str, steps: list[LoadStep]) -> None:
+        """Append rows and seconds of each published step to the load log under the root."""
+        rows = [(version, s.layer, s.name, int(s.rows), float(s.seconds)) for s in steps]
+        self.spark.createDataFrame(rows, LOAD_LOG_DDL).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def load_log(self) -> DataFrame:
+        """Every published load step: version, layer, object_name, row_count, seconds."""
+        return self.spark.read.parquet(self.log_path)
+
     # ------------------------------------------------------------ empty layers
 
     def create_tables(self, layer: str) -> str:
@@ -115,6 +133,7 @@ class Warehouse:
                 continue
             steps.append(self._write_counted(self.bronze, version, name, df, "bronze"))
         self.bronze.publish(version)
+        self._log(version, steps)
         return _report(self.spark, steps, "table_name")
 
     # ------------------------------------------------------------ silver
@@ -146,6 +165,7 @@ class Warehouse:
         version = new_version()
         steps = [self._write_counted(self.silver, version, t, tables[t], "silver") for t in SILVER_TABLES]
         self.silver.publish(version)
+        self._log(version, steps)
         if self._gold_registered():
             self.register_gold()
         return _report(self.spark, steps, "table_name")
@@ -199,8 +219,10 @@ class Warehouse:
             start = time.monotonic()
             rows = self.spark.table(self.view_name(obj)).count()
             step = LoadStep("gold", obj, rows, time.monotonic() - start)
+            log.info("gold.%s: %d rows in %.1f s", obj, step.rows, step.seconds)
             self.steps.append(step)
             steps.append(step)
+        self._log(self.silver.current_version() or "", steps)
         return _report(self.spark, steps, "object_name")
 
     # ------------------------------------------------------------ all layers

@@ -139,3 +139,14 @@ def test_tolerant_csv_read_counts_bad_lines(spark):
     worse = _csv(folder, "more_bad", "userId,movieId,rating,timestamp\nx,1,1,1\ny,1,1,1\n")
     with pytest.raises(TooManyBadLines):
         read_delimited(spark, worse, BRONZE_DDL["ratings"], max_errors=1)
+
+
+def test_load_log_records_rows_and_seconds(spark):
+    folder = _folder()
+    csv, tables = _small_sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(folder, "wh"))
+    wh.refresh(csv, tables)
+    logged = {(r.layer, r.object_name): (r.row_count, r.seconds) for r in wh.load_log().collect()}
+    assert logged[("bronze", "ratings")][0] == 4 and logged[("silver", "movies")][0] == 3
+    assert len(logged) == 2 + 3 + 5 + len(GOLD_OBJECTS)
+    assert all(sec >= 0 for _, sec in logged.values())
