@@ -129,6 +129,52 @@ def collection_rating_summary(collection_rows: DataFrame, movies: DataFrame, lin
                       _mean_from_parts(F.col("rating_sum"), F.col("rated")).alias("average_rating"))
 
 
+def keyword_rating_summary(keyword_rows: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per keyword: catalogue ids using it, those with ratings, ratings and their rounded mean.
+
+    Keywords are listed per catalogue id, which the id map links to ratings;
+    each (keyword, movieId) is counted once, and ratings arrive pre-aggregated
+    per movieId.
+    """
+    pairs = (keyword_rows.where(F.col("id").isNotNull() & F.col("keyword_id").isNotNull())
+             .select("keyword_id", "id").distinct())
+    rated_ids = rated_catalogue_ids(ratings, links)
+    movie_counts = (pairs.join(rated_ids, F.col("id") == F.col("rated_id"), "left")
+                    .groupBy("keyword_id").agg(F.count(F.lit(1)).alias("movies"),
+                                               F.count("rated_id").alias("rated_movies")))
+    reach = (pairs.join(links.where(F.col("tmdbId").isNotNull()), F.col("id") == F.col("tmdbId"))
+             .select("keyword_id", "movieId").distinct().join(per_movie_ratings(ratings), "movieId"))
+    sums = reach.groupBy("keyword_id").agg(F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"),
+                                           F.sum("rating_sum").alias("rating_sum"))
+    out = movie_counts.join(sums, "keyword_id", "left")
+    return out.select("keyword_id", F.col("movies").cast("bigint"), F.col("rated_movies").cast("bigint"),
+                      F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
+                      _mean_from_parts(F.col("rating_sum"), F.col("rated")).alias("average_rating"))
+
+
+def rating_age_profile(times: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per release decade of the rated film and calendar year of rating: ratings and mean rating.
+
+    Ratings are first reduced per (movieId, year); each movieId counts once
+    per decade its catalogue rows carry, so repeated catalogue rows do not
+    count a rating twice.
+    """
+    per_year = (times.where(F.col("rating_date").isNotNull())
+                .groupBy("movieId", F.year("rating_date").alias("rating_year"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"),
+                     F.sum("rating").alias("rating_sum")))
+    decades = (link_movies(links, movies.select("movie_id", "id", "title", "release_date"))
+               .where(F.col("movie_id").isNotNull())
+               .join(movies.select("movie_id", (F.floor(F.year("release_date") / 10) * 10).cast("int")
+                                   .alias("decade")), "movie_id")
+               .select("movieId", "decade").distinct())
+    joined = per_year.join(decades, "movieId")
+    sums = joined.groupBy("decade", "rating_year").agg(
+        F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum"))
+    return sums.select("decade", F.col("rating_year").cast("int"), F.col("ratings").cast("bigint"),
+                       _mean_from_parts(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"))
+
+
 def top_rated_movies(ratings: DataFrame, k: int = 100, min_ratings: int = 50) -> DataFrame:
     """The k best-rated movies among those with at least ``min_ratings`` ratings."""
     per_movie = (ratings.where(F.col("rating").isNotNull()).groupBy("movieId")
@@ -353,6 +399,16 @@ def job_collection_rating_summary(spark: SparkSession, location: str) -> DataFra
     return collection_rating_summary(layers.collections, layers.movies, layers.links, layers.typed_ratings)
 
 
+def job_keyword_rating_summary(spark: SparkSession, location: str) -> DataFrame:
+    layers = Layers(spark, location)
+    return keyword_rating_summary(layers.keyword_rows, layers.links, layers.typed_ratings)
+
+
+def job_rating_age_profile(spark: SparkSession, location: str) -> DataFrame:
+    layers = Layers(spark, location)
+    return rating_age_profile(layers.rating_times, layers.links, layers.movies)
+
+
 def job_top_rated_movies(spark: SparkSession, location: str) -> DataFrame:
     return top_rated_movies(Layers(spark, location).typed_ratings)
 

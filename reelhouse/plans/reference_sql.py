@@ -460,3 +460,13 @@ CATALOGUE_COMPLETENESS_SQL = _with(SILVER_MOVIES_CTE) + """
 SELECT CAST(floor(year(release_date) / 10) * 10 AS INTEGER) AS decade, count(*) AS movies, """ + ", ".join(
     f"avg(CASE WHEN {c} IS NOT NULL THEN 1.0 ELSE 0.0 END) AS {c}_filled" for c in _COMPLETENESS) + """
 FROM silver_movies GROUP BY 1"""
+
+RATING_AGE_PROFILE_SQL = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE, SILVER_MOVIES_CTE) + """,
+decades AS (
+  SELECT DISTINCT l.movieId, CAST(floor(year(m.release_date) / 10) * 10 AS INTEGER) AS decade
+  FROM links l JOIN silver_movies m ON m.id = l.tmdbId
+)
+SELECT d.decade, CAST(year(f.rating_date) AS INTEGER) AS rating_year, count(*) AS ratings, avg(f.rating) AS average_rating
+FROM fact_ratings f JOIN decades d ON d.movieId = f.movieId
+WHERE f.rating_date IS NOT NULL
+GROUP BY 1, 2"""

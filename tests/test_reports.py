@@ -277,3 +277,29 @@ def test_sessions_chain_across_slices(spark):
             prev, n = t, n + 1
         want.append((u, start, prev, n))
     assert got == sorted(want)
+
+
+def test_keyword_summary_matches_brute_force(layers):
+    pairs = {(r.keyword_id, r.id) for r in layers.keyword_rows.collect()
+             if r.keyword_id is not None and r.id is not None}
+    links = layers.links.collect()
+    per_movie, sums = {}, {}
+    for r in layers.typed_ratings.select("movieId", "rating").collect():
+        per_movie[r.movieId] = per_movie.get(r.movieId, 0) + 1
+        if r.rating is not None:
+            s, c = sums.get(r.movieId, (0.0, 0))
+            sums[r.movieId] = (s + r.rating, c + 1)
+    rated_ids = {lk.tmdbId for lk in links if lk.tmdbId is not None and per_movie.get(lk.movieId)}
+    ids_of = {}
+    for k, i in pairs:
+        ids_of.setdefault(k, set()).add(i)
+    want = {}
+    for k, ids in ids_of.items():
+        reach = {lk.movieId for lk in links if lk.tmdbId in ids and lk.movieId in per_movie}
+        total = sum(sums.get(m, (0.0, 0))[0] for m in reach)
+        n = sum(sums.get(m, (0.0, 0))[1] for m in reach)
+        mean = None if n == 0 else math.floor(100 * total / n + 0.5 + 1e-9) / 100
+        want[k] = (len(ids), len(ids & rated_ids), sum(per_movie[m] for m in reach), mean)
+    got = {r.keyword_id: (r.movies, r.rated_movies, r.ratings, r.average_rating)
+           for r in analytics.keyword_rating_summary(layers.keyword_rows, layers.links, layers.typed_ratings).collect()}
+    assert got == want
