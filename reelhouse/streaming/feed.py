@@ -16,6 +16,13 @@ associative and idempotent, so
 The state table is partitioned by a hash bucket of ``movieId``; a batch
 reads and rewrites only the buckets it touches (dynamic partition overwrite),
 and the per-movie summary is recomputed for those buckets only.
+
+The streams keep their state in these tables through ``foreachBatch`` rather
+than in watermarked operator state: the current ratings must stay exact for
+changes of any age (a watermark would drop a change that is later than it),
+daily counts must be final when the stream ends (append-mode windows are only
+emitted once the watermark passes them), and a state table sized by the data
+scales with the cluster's storage rather than executor memory.
 """
 
 from __future__ import annotations
