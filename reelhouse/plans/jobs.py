@@ -87,90 +87,112 @@ def width_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_movies(spark: SparkSession, location: str) -> DataFrame:
+    """Movie dimension: descriptive silver columns plus the release year."""
     return gold.dim_movies(Layers(spark, location).movies)
 
 
 def fact_ratings(spark: SparkSession, location: str) -> DataFrame:
+    """Rating fact: each silver rating with its epoch seconds as a zone-free time."""
     return Layers(spark, location).fact_ratings
 
 
 def dim_user(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: ratings, rounded mean rating, first and last rating time."""
     return gold.dim_user(Layers(spark, location).rating_times)
 
 
 def fact_movie(spark: SparkSession, location: str) -> DataFrame:
+    """Per ratings-side movie: ratings (a count), rounded mean, first and last rating time."""
     return gold.fact_movie(Layers(spark, location).rating_times)
 
 
 def vw_company_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per production company listed by a silver movie (strict JSON lists only)."""
     return Layers(spark, location).companies
 
 
 def dim_prod_company(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (company_id, company_name) pairs of the company extraction."""
     return gold.dim_prod_company(Layers(spark, location).companies)
 
 
 def fact_prod_company(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between silver movies and production companies."""
     return gold.fact_prod_company(Layers(spark, location).companies)
 
 
 def vw_genre_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per curated genre listed by a silver movie."""
     return Layers(spark, location).genres
 
 
 def dim_genre(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (genre_id, genre_name) pairs of the curated genres."""
     return gold.dim_genre(Layers(spark, location).genres)
 
 
 def fact_genre(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between silver movies and curated genres."""
     return gold.fact_genre(Layers(spark, location).genres)
 
 
 def vw_country_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per production country listed by a silver movie; codes cut to two characters."""
     return Layers(spark, location).countries
 
 
 def dim_country(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (iso_3166_1, name) pairs of the country extraction."""
     return gold.dim_country(Layers(spark, location).countries)
 
 
 def fact_country(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between silver movies and production countries."""
     return gold.fact_country(Layers(spark, location).countries)
 
 
 def vw_language_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per spoken language listed by a silver movie; codes cut to two characters."""
     return Layers(spark, location).languages
 
 
 def dim_language(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (iso_639_1, name) pairs of the language extraction."""
     return gold.dim_language(Layers(spark, location).languages)
 
 
 def fact_language(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between silver movies and spoken languages."""
     return gold.fact_language(Layers(spark, location).languages)
 
 
 def vw_keyword_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per keyword listed by a silver keywords row."""
     return Layers(spark, location).keyword_rows
 
 
 def dim_keyword(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (keyword_id, keyword_name) pairs of the keyword extraction."""
     return gold.dim_keyword(Layers(spark, location).keyword_rows)
 
 
 def fact_keyword(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge between catalogue ids and keywords."""
     return gold.fact_keyword(Layers(spark, location).keyword_rows)
 
 
 def vw_cast_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per credited actor, reading the cast list as a Python literal."""
     return Layers(spark, location).cast
 
 
 def vw_crew_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """One row per credited crew member, reading the crew list as a Python literal."""
     return Layers(spark, location).crew
 
 
 def dim_person(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (person_id, name) pairs over cast and crew."""
     layers = Layers(spark, location)
     return gold.dim_person(layers.cast, layers.crew)
 
