@@ -7,6 +7,9 @@ ratings-side movie (or per user and movie) with map-side partial
 aggregation first, and join those small summaries to catalogue-sized
 tables; no report shuffles the rating rows themselves unless its output is
 one row per rating.
+
+Functions named ``job_*`` take ``(spark, location)``, build silver from the raw
+source tables stored under ``location`` and return the report.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Reports over credited people: actor collaboration components."""
+"""Reports over credited people: actor collaboration components.
+
+Functions named ``job_*`` take ``(spark, location)``, build silver from the raw
+source tables stored under ``location`` and return the report.
+"""
 
 from __future__ import annotations
 
