@@ -13,8 +13,8 @@ it runs in the scan's stage with no shuffle:
 * ``repair_json_lists`` rewrites Python-style list text as strict JSON so that
   lists with apostrophes, ``None`` or escapes survive the gold quote swap.
 
-Functions named ``job_*`` take ``(spark, location)``, build silver from the raw
-source tables stored under ``location`` and return the report.
+Functions named ``job_*`` take ``(spark, location)`` and apply their step to the
+raw catalogue table stored under ``location``.
 """
 
 from __future__ import annotations
