@@ -226,9 +226,9 @@ def language_catalogue_share(movies: DataFrame, links: DataFrame, ratings: DataF
     per_lang = flagged.groupBy("original_language").agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("rated_id").alias("rated_movies"))
-    total = F.sum("movies").over(Window.partitionBy())
+    total = movies.agg(F.count(F.lit(1))).first()[0]
     return per_lang.select("original_language", "movies",
-                           (F.col("movies") / total).alias("share"), "rated_movies")
+                           (F.col("movies") / F.lit(float(total))).alias("share"), "rated_movies")
 
 
 def monthly_rating_activity(times: DataFrame) -> DataFrame:
@@ -352,12 +352,13 @@ def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataF
 
     Per-movie counts come from map-side partial aggregation - one small row
     per movie and task - which is cheaper here than any sketch and exact,
-    so the reported counts carry no estimation error.
+    so the reported counts carry no estimation error.  The total is a
+    separate global aggregate (a single number), so no task ever holds every
+    movie.
     """
+    total = ratings.agg(F.count(F.lit(1))).first()[0]
     per_movie = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"))
-    total = F.sum("ratings").over(Window.partitionBy())
-    return (per_movie.withColumn("_n", total).where(F.col("ratings") >= F.col("_n") * share)
-            .select("movieId", "ratings"))
+    return per_movie.where(F.col("ratings") >= F.lit(float(total) * share)).select("movieId", "ratings")
 
 
 def approx_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
