@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans.layers import Layers
 from reelhouse.sources.schemas import RATING_FEED_DDL
-from reelhouse.streaming.feed import DailyCounts, EventStore, FeedStream, RatingState
+from reelhouse.streaming.feed import DailyCounts, EventStore, FeedStream, RatingState, movie_summary
 
 
 def _folder() -> str:
@@ -43,9 +43,11 @@ def test_replay_and_order_do_not_change_the_result(spark, sf001):
 
     shuffled = RatingState(spark, _folder(), buckets=8)
     shuffled.initialise(layers.typed_ratings)
-    shuffled.apply(late)
-    shuffled.apply(early)
-    shuffled.apply(feed)
+    for batch in (late, early, feed):
+        shuffled.apply(batch)
+        # after every batch the stored summary equals a full recomputation over the state
+        full = movie_summary(shuffled.state()).drop("bucket")
+        assert _rows(shuffled.summary()) == _rows(full)
     assert _rows(shuffled.current()) == _rows(whole.current())
     assert _rows(shuffled.summary()) == _rows(whole.summary())
 
