@@ -48,3 +48,10 @@ def test_movie_keys_order_raw_ids_as_integers(spark):
     bronze = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     got = sorted((r.movie_id, r.id) for r in silver.silver_movies(bronze, 3).select("movie_id", "id").collect())
     assert got == [(1, None), (2, None), (3, 9), (4, 10), (5, 10), (6, None)]
+
+
+def test_numbering_keeps_rows_spread_over_partitions(spark):
+    df = spark.range(5000).selectExpr("id % 3 AS a", "id AS b").repartition(6)
+    keyed = with_sequence_key(df, "k", ["a", "b"], 6)
+    sizes = keyed.rdd.glom().map(len).collect()
+    assert len(sizes) >= 4 and max(sizes) < 5000
