@@ -1,10 +1,10 @@
 """Command-line entry point for scheduled warehouse runs.
 
-    spark-submit reelhouse/cli.py refresh --root s3://bucket/warehouse \\
-        --csv ratings=s3://exports/ratings.csv --csv links=s3://exports/links.csv \\
-        --csv ratings_small=s3://exports/ratings_small.csv --csv links_small=s3://exports/links_small.csv \\
-        --table movie_metadata=s3://raw/movie_metadata --table credits=s3://raw/credits \\
-        --table keywords=s3://raw/keywords
+    spark-submit reelhouse/cli.py refresh --root /data/warehouse \\
+        --csv ratings=/exports/ratings.csv --csv links=/exports/links.csv \\
+        --csv ratings_small=/exports/ratings_small.csv --csv links_small=/exports/links_small.csv \\
+        --table movie_metadata=/data/raw/movie_metadata.parquet --table credits=/data/raw/credits.parquet \\
+        --table keywords=/data/raw/keywords.parquet
 
 ``refresh`` loads bronze, silver and gold in order and prints the report;
 ``bronze`` and ``silver`` run one layer.  A failed step raises, so the
