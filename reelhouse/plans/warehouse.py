@@ -212,16 +212,29 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.view_name(GOLD_OBJECTS[0]))
 
     def publish_gold(self) -> DataFrame:
-        """Register the sixteen gold views and report (object_name, row_count)."""
-        self.register_gold()
+        """Register the sixteen gold views and report (object_name, row_count).
+
+        While the views are counted, the four list extractions are cached, so
+        each list column is parsed once rather than once per view that reads
+        it; they are catalogue-sized, and a lost block is recomputed from silver.
+        """
+        frames = self.register_gold()
+        extractions = [frames[k] for k in ("vw_genre_extracted", "vw_company_extracted",
+                                           "vw_country_extracted", "vw_language_extracted")]
+        for frame in extractions:
+            frame.persist()
         steps = []
-        for obj in GOLD_OBJECTS:
-            start = time.monotonic()
-            rows = self.spark.table(self.view_name(obj)).count()
-            step = LoadStep("gold", obj, rows, time.monotonic() - start)
-            log.info("gold.%s: %d rows in %.1f s", obj, step.rows, step.seconds)
-            self.steps.append(step)
-            steps.append(step)
+        try:
+            for obj in GOLD_OBJECTS:
+                start = time.monotonic()
+                rows = self.spark.table(self.view_name(obj)).count()
+                step = LoadStep("gold", obj, rows, time.monotonic() - start)
+                log.info("gold.%s: %d rows in %.1f s", obj, step.rows, step.seconds)
+                self.steps.append(step)
+                steps.append(step)
+        finally:
+            for frame in extractions:
+                frame.unpersist()
         self._log(self.silver.current_version() or "", steps)
         return _report(self.spark, steps, "object_name")
 
