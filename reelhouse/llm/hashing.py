@@ -8,9 +8,10 @@ import xxhash
 P1, P2, P3, P4, P5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                      0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))  # the primes of XXH64
 
-_WORD_BYTE = np.arange(256, dtype=np.uint8)  # ASCII letters in lower case, ASCII white space as a space
-_WORD_BYTE[65:91] += 32
-_WORD_BYTE[9:14] = 32
+_SPACED = np.arange(256, dtype=np.uint8)  # ASCII white space as a space
+_SPACED[9:14] = 32
+_LOWER = _SPACED.copy()  # and ASCII letters in lower case
+_LOWER[65:91] += 32
 
 
 def _turn(x: np.ndarray, bits: int) -> np.ndarray:
@@ -43,14 +44,14 @@ def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) ->
     return h
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, starts: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of texts given as bytes end to end: runs of anything but ASCII white space.
 
-    Returns the bytes with ASCII letters in lower case and one space between
-    the words of a text, where each word starts and ends in them, and the
+    Returns the bytes with one space between the words of a text (and with
+    ``lower`` ASCII letters in lower case), where each word starts and ends in them, and the
     place of each text's first word (with the number of words at the end).
     """
-    text = _WORD_BYTE[data]
+    text = (_LOWER if lower else _SPACED)[data]
     inside = text != 32
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]

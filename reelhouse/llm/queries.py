@@ -11,11 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.html_text import extract_main_text, fit_block_labeller
 from reelhouse.llm.language import fit_language_model, identify_language
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.packing import pack_best_fit, token_pieces
+from reelhouse.llm.passages import repeated_passages
+from reelhouse.llm.quality_model import fit_rule_ensemble
+from reelhouse.llm.quality_rules import fit_cutoffs, passes
 from reelhouse.llm.secrets import find_secrets, span_list
 from reelhouse.llm.simhash import fingerprints, hex_fingerprint, near_duplicate_groups
+from reelhouse.llm.statistics import text_statistics
+from reelhouse.llm.winnowing import fingerprint_edits
 
 SEQUENCE_TOKENS = 1024
 
@@ -73,3 +79,38 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     model = fit_language_model(docs.where(~apart & F.col("doc_id").isNotNull()), "text", "lang")
     return (identify_language(docs, "text", model, keep=["doc_id"])
             .select("doc_id", apart.alias("held_out"), "lang_pred", "score"))
+
+
+def quality_filter(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents to keep: fixed limits, then rules proven to spare 95 % of good documents."""
+    counted = text_statistics(table(spark, location, "documents"), "text", keep=["doc_id"]).checkpoint()
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    labels = table(spark, location, "labels").select("doc_id", "quality")
+    cutoffs = fit_cutoffs(counted.where(~failed).join(labels, "doc_id"), "quality")
+    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & passes(cutoffs)).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    counted = text_statistics(table(spark, location, "documents"), "text", keep=["doc_id"]).checkpoint()
+    apart = held_out(F.col("doc_id"), 3, 1)
+    labels = table(spark, location, "labels").where(~apart).select("doc_id", "quality")
+    scored = counted.withColumn("score", fit_rule_ensemble(counted.join(labels, "doc_id"), "quality").score())
+    return scored.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they and neighbours are."""
+    return fingerprint_edits(table(spark, location, "documents"), "doc_id", "text")
+
+
+def shared_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Passages of 50 words or more that stand, exactly or nearly, in two documents."""
+    return repeated_passages(table(spark, location, "documents"), "doc_id", "text")
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, location, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, "html", fit_block_labeller(pages, "page_id", "html"), keep=["page_id", "url"])
