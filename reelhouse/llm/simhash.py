@@ -181,7 +181,7 @@ def near_duplicate_groups(prints: DataFrame, key: str, distance: int = 3) -> Dat
     """
     checkpoint_dir(prints.sparkSession)
     distinct = prints.groupBy("simhash").agg(F.min(key).alias("first_key"), F.count(F.lit(1)).alias("rows")).checkpoint()
-    linked = connected_components(near_links(distinct, distance), "a", "b")
+    linked = connected_components(near_links(distinct, distance).checkpoint(), "a", "b")
     member = (distinct.join(linked.withColumnRenamed("vertex", "simhash"), "simhash", "left")
               .withColumn("component", F.coalesce("component", "simhash")).select("simhash", "first_key", "component"))
     lowest = member.groupBy("component").agg(F.min("first_key").alias("component_id"))
