@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from reelhouse.llm.arrow import ranges, slices, sums, utf8
 from reelhouse.operators.keys import with_sequence_key
+from reelhouse.session import checkpoint_dir
 
 SLICE_BYTES = 1 << 22
 KNOWN_WORDS = 1_000_000  # tokenised words a worker remembers; it starts over beyond that
@@ -61,8 +62,8 @@ class WordTokenizer:
         return _tokenizers[path]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        return [np.array(e.ids, np.uint32).tobytes() for at in range(0, len(texts), 10_000)
+                for e in self.tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False)]
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
@@ -179,7 +180,9 @@ def pack_best_fit(pieces: DataFrame, length: str = "length", capacity: int = 102
     """
     spark = pieces.sparkSession
     fits = F.col(length).between(1, capacity)
-    ranked = with_sequence_key(pieces.drop("sequence_id", "offset"), "_rank", [length])
+    checkpoint_dir(spark)
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()  # ranking reads them twice
+    ranked = with_sequence_key(pieces, "_rank", [length])
     counts = {r[0]: r[1] for r in ranked.where(fits).groupBy(length).count().sort(length).collect()}
     before, first = ranked.where(~F.coalesce(fits, F.lit(False))).count(), {}
     outside = ranked.where(F.col(length) > capacity).count() if before else 0
