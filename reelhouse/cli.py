@@ -7,7 +7,7 @@
         --table keywords=/data/raw/keywords.parquet
 
 ``refresh`` loads bronze, silver and gold in order and prints the report;
-``bronze`` and ``silver`` run one layer.  A failed step raises, so the
+``bronze``, ``silver`` and ``gold`` run one layer.  A failed step raises, so the
 scheduler sees a non-zero exit; published layers stay as they were.
 Set ``spark.checkpoint.dir`` to shared storage when submitting to a cluster.
 """
@@ -35,12 +35,11 @@ def main(argv: list[str] | None = None) -> int:
     from reelhouse.session import build_session
 
     parser = argparse.ArgumentParser(prog="reelhouse")
-    parser.add_argument("command", choices=["refresh", "bronze", "silver"])
+    parser.add_argument("command", choices=["refresh", "bronze", "silver", "gold"])
     parser.add_argument("--root", required=True, help="warehouse root folder")
     parser.add_argument("--name", default="", help="prefix of the published gold view names")
     parser.add_argument("--csv", action="append", help="NAME=PATH of a headed CSV export")
-    parser.add_argument("--table", action="append", help="NAME=PATH of a Parquet source table")
-    parser.add_argument("--max-rows", type=int, default=100, help="report rows to print")
+    parser.add_argument("--table", action="append", help="NAME=PATH of a Parquet source table, or NAME=TABLE of the catalogue")
     args = parser.parse_args(argv)
 
     spark = build_session("reelhouse")
@@ -49,9 +48,11 @@ def main(argv: list[str] | None = None) -> int:
         report = wh.refresh(_pairs(args.csv), _pairs(args.table))
     elif args.command == "bronze":
         report = wh.load_bronze(_pairs(args.csv), _pairs(args.table))
-    else:
+    elif args.command == "silver":
         report = wh.load_silver()
-    report.show(args.max_rows, truncate=False)
+    else:
+        report = wh.publish_gold()
+    report.show(report.count(), truncate=False)
     return 0
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Integer text: optional sign and ASCII digits, surrounding white space ignored.
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+# Integer text without white space around it.
+BARE_INT_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal text accepted for floats: sign, digits and dots, optional exponent.
 FLOAT_TEXT = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?\z"
 # Year-month-day with an optional time tail; year 0000 is not a date.
@@ -43,10 +45,10 @@ def trimmed(x) -> Column:
     return F.trim(_col(x))
 
 
-def int_text(x, type_name: str = "int") -> Column:
+def int_text(x, type_name: str = "int", pattern: str = INT_TEXT) -> Column:
     """The text as an integer of ``type_name`` when it is integer text that fits, else NULL."""
     x = _col(x)
-    return F.when(x.rlike(INT_TEXT), x.try_cast(type_name))
+    return F.when(x.rlike(pattern), x.try_cast(type_name))
 
 
 def clean_id(x) -> Column:
@@ -106,13 +108,13 @@ def clean_date(x) -> Column:
 
 def clean_runtime(x) -> Column:
     """Runtime: integer text from 1 to 600 minutes ('81.0' is not integer text)."""
-    i = int_text(trimmed(x), "int")
+    i = int_text(trimmed(x), "int", BARE_INT_TEXT)
     return F.when(i.between(1, 600), i)
 
 
 def clean_money(x) -> Column:
     """Budget or revenue: integer text fitting 64 bits and above 1."""
-    n = int_text(trimmed(x), "bigint")
+    n = int_text(trimmed(x), "bigint", BARE_INT_TEXT)
     return F.when(n > 1, n)
 
 
@@ -131,7 +133,7 @@ def clean_vote_average(x) -> Column:
 
 def clean_vote_count(x) -> Column:
     """Vote count: integer text of 0 or more fitting 32 bits."""
-    i = int_text(trimmed(x), "int")
+    i = int_text(trimmed(x), "int", BARE_INT_TEXT)
     return F.when(i >= 0, i)
 
 

@@ -54,7 +54,8 @@ def parse_swapped_list(x, fields: list[str]) -> Column:
     """
     q = quote_swap(x)
     parsed = F.from_json(q, element_schema(fields))
-    return F.when(_col(x).isNotNull() & is_strict_json(q), parsed)
+    objects = ~F.exists(parsed, lambda e: e.isNull())
+    return F.when(_col(x).isNotNull() & is_strict_json(q) & objects, parsed)
 
 
 def int_field(x, type_name: str = "int") -> Column:

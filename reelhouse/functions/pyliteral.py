@@ -59,6 +59,7 @@ def literal_to_json(text: str | None, allow_dict: bool = False, allow_float: boo
         return None
     try:
         out = json.dumps(value, ensure_ascii=False, allow_nan=False)
+        out.encode()  # half a surrogate pair cannot be stored as text
     except ValueError:
         return None
     return out.replace("'", "\\u0027")

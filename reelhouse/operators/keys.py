@@ -25,21 +25,20 @@ from pyspark.sql import functions as F
 from reelhouse.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-MAX_KEY_PARTITIONS = 1_000_000
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+LARGEST_ESTIMATE = 1 << 56  # Spark stands in exabytes for a size that it does not know
 
 
 def key_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Range partitions for numbering ``df``: its estimated size over ``target_bytes``,
     at least the cluster's default parallelism, so partitions stay a few hundred MB
-    whatever the table size."""
+    whatever the table size.  Rows that do not come from files have no estimate;
+    they get the session's shuffle partitions."""
     spark = df.sparkSession
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    wanted = -(-size // target_bytes)
-    return max(1, min(MAX_KEY_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism)))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > LARGEST_ESTIMATE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(-(-size // target_bytes), spark.sparkContext.defaultParallelism)
 
 
 def _ordering(cols: list) -> list[Column]:
@@ -62,7 +61,7 @@ def with_sequence_key(df: DataFrame, key: str, order_by: list, num_partitions: i
     checkpoint_dir(spark)
     if num_partitions is None:
         num_partitions = key_partitions(df)
-    num_partitions = max(1, min(int(num_partitions), MAX_KEY_PARTITIONS))
+    num_partitions = max(1, int(num_partitions))
     ordering = _ordering(order_by)
     tie = "_key_tie"
     ranged = (df.withColumn(tie, F.monotonically_increasing_id())

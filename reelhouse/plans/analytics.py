@@ -429,7 +429,7 @@ def job_country_release_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def job_language_catalogue_share(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return language_catalogue_share(layers.movies, layers.links, layers.typed_ratings)
+    return language_catalogue_share(layers.typed_movies, layers.links, layers.typed_ratings)
 
 
 def job_monthly_rating_activity(spark: SparkSession, location: str) -> DataFrame:
@@ -445,7 +445,7 @@ def job_movie_rating_histogram(spark: SparkSession, location: str) -> DataFrame:
 
 
 def job_release_year_summary(spark: SparkSession, location: str) -> DataFrame:
-    return release_year_summary(Layers(spark, location).movies)
+    return release_year_summary(Layers(spark, location).typed_movies)
 
 
 def job_movie_return_on_budget(spark: SparkSession, location: str) -> DataFrame:
@@ -454,7 +454,7 @@ def job_movie_return_on_budget(spark: SparkSession, location: str) -> DataFrame:
 
 def job_keyword_release_trends(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return keyword_release_trends(layers.keyword_rows, layers.movies)
+    return keyword_release_trends(layers.keyword_rows, layers.typed_movies)
 
 
 def job_top_movies_per_year(spark: SparkSession, location: str) -> DataFrame:

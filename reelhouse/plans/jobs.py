@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
 from reelhouse.plans.layers import Layers
-from reelhouse.plans.warehouse import Warehouse, land_bronze_table, table_sources_in
+from reelhouse.plans.warehouse import GOLD_OBJECTS, SILVER_SOURCES, Warehouse, land_bronze_table, table_sources_in
 from reelhouse.session import warehouse_dir
 from reelhouse.sources.schemas import SILVER_MOVIE_WIDTHS
 from reelhouse.sources.sinks import new_version, store
@@ -80,7 +80,7 @@ def key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def width_violations(spark: SparkSession, location: str) -> DataFrame:
     """Per bounded silver movie column: values wider than declared, and the longest."""
-    return checks.width_violations(Layers(spark, location).movies, SILVER_MOVIE_WIDTHS)
+    return checks.width_violations(Layers(spark, location).typed_movies, SILVER_MOVIE_WIDTHS)
 
 
 # ---------------------------------------------------------------- gold
@@ -113,7 +113,7 @@ def vw_company_extracted(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_prod_company(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (company_id, company_name) pairs of the company extraction."""
-    return gold.dim_prod_company(Layers(spark, location).companies)
+    return gold.dim_prod_company(gold.company_extracted(Layers(spark, location).typed_movies))
 
 
 def fact_prod_company(spark: SparkSession, location: str) -> DataFrame:
@@ -128,7 +128,7 @@ def vw_genre_extracted(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_genre(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (genre_id, genre_name) pairs of the curated genres."""
-    return gold.dim_genre(Layers(spark, location).genres)
+    return gold.dim_genre(gold.genre_extracted(Layers(spark, location).typed_movies))
 
 
 def fact_genre(spark: SparkSession, location: str) -> DataFrame:
@@ -143,7 +143,7 @@ def vw_country_extracted(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_country(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (iso_3166_1, name) pairs of the country extraction."""
-    return gold.dim_country(Layers(spark, location).countries)
+    return gold.dim_country(gold.country_extracted(Layers(spark, location).typed_movies))
 
 
 def fact_country(spark: SparkSession, location: str) -> DataFrame:
@@ -158,7 +158,7 @@ def vw_language_extracted(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_language(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (iso_639_1, name) pairs of the language extraction."""
-    return gold.dim_language(Layers(spark, location).languages)
+    return gold.dim_language(gold.language_extracted(Layers(spark, location).typed_movies))
 
 
 def fact_language(spark: SparkSession, location: str) -> DataFrame:
@@ -232,13 +232,25 @@ def bronze_movie_metadata(spark: SparkSession, location: str) -> DataFrame:
 def load_silver(spark: SparkSession, location: str) -> DataFrame:
     """Land the source tables in bronze, then rebuild silver; reports rows per silver table."""
     wh = Warehouse(spark, _fresh_root(spark, "warehouse"))
-    wh.load_bronze(table_sources=table_sources_in(location))
+    wh.load_bronze(table_sources=table_sources_in(location, SILVER_SOURCES))
     return wh.load_silver()
 
 
 def publish_gold(spark: SparkSession, location: str) -> DataFrame:
-    """Land bronze and silver from the source tables, then publish the gold views."""
+    """Land bronze and silver from the source tables, then publish gold."""
     wh = Warehouse(spark, _fresh_root(spark, "warehouse"))
-    wh.load_bronze(table_sources=table_sources_in(location))
+    wh.load_bronze(table_sources=table_sources_in(location, SILVER_SOURCES))
     wh.load_silver()
     return wh.publish_gold()
+
+
+def publish_durable_gold(spark: SparkSession, location: str) -> DataFrame:
+    """Publish gold from stored silver, and count its objects as a later session reads them."""
+    root = _fresh_root(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    wh.load_bronze(table_sources=table_sources_in(location, SILVER_SOURCES))
+    wh.load_silver()
+    Warehouse(spark, root).publish_gold()
+    later = Warehouse(spark.newSession(), root)
+    return spark.createDataFrame([(name, later.gold.read(name).count()) for name in GOLD_OBJECTS],
+                                 "object_name string, row_count bigint")

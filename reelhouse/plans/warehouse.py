@@ -4,14 +4,15 @@ Layout under one root folder (see ``sources.sinks``)::
 
     <root>/bronze/<version>/<table>    seven raw sources, unchanged
     <root>/silver/<version>/<table>    movies, ratings, links, credits, keywords
+    <root>/gold/<version>/<object>     sixteen dimensions, facts and extractions
     <root>/<layer>/_published/<version>
 
 Every load writes a complete new version and publishes it with one atomic
 marker only after all of its tables are written and checked, so a stop or
 failure at any point leaves the previous version of every layer readable
-and a rerun produces the same tables.  Gold objects are views (temporary
-views of the session) over the current silver version; they are
-re-registered whenever silver is reloaded.
+and a rerun produces the same tables.  Gold is stored like the other layers,
+so any session can read it, and is published again whenever silver is
+reloaded; the publishing session also gets a temporary view per object.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from reelhouse.sources.tables import copy_table, read_table, table_path
 log = logging.getLogger(__name__)
 
 BRONZE_TABLES = ("ratings_small", "ratings", "links_small", "links", "keywords", "credits", "movie_metadata")
+SILVER_SOURCES = ("movie_metadata", "ratings", "links", "credits", "keywords")
 SILVER_TABLES = ("movies", "ratings", "links", "credits", "keywords")
 GOLD_OBJECTS = ("dim_movies", "dim_user", "fact_ratings", "fact_movie", "vw_genre_extracted", "dim_genre",
                 "fact_genre", "vw_company_extracted", "dim_prod_company", "fact_prod_company",
@@ -66,6 +68,7 @@ class Warehouse:
         self.num_partitions = num_partitions
         self.bronze = LayerStore(spark, root, "bronze")
         self.silver = LayerStore(spark, root, "silver")
+        self.gold = LayerStore(spark, root, "gold")
         self.steps: list[LoadStep] = []
 
     # ------------------------------------------------------------ load log
@@ -114,12 +117,15 @@ class Warehouse:
         """Land raw sources unchanged as a new bronze version.
 
         ``csv_sources`` maps source names to headed comma-separated exports,
-        ``table_sources`` maps names to Parquet table paths or DataFrames.  Every
-        source is read with its declared schema; a malformed CSV line fails the
-        load before anything is published.  Returns (table_name, row_count).
+        ``table_sources`` maps names to Parquet paths, catalogue tables or DataFrames.  Every
+        source is read with its declared schema; a malformed CSV line or an
+        unknown name fails the load before anything is published.  Tables that
+        are not named keep their contents.  Returns (table_name, row_count).
         """
         csv_sources = dict(csv_sources or {})
         table_sources = dict(table_sources or {})
+        if unknown := sorted({*csv_sources, *table_sources} - set(BRONZE_TABLES)):
+            raise ValueError(f"unknown sources {unknown}; known are {list(BRONZE_TABLES)}")
         version = new_version()
         steps = []
         for name in BRONZE_TABLES:
@@ -127,7 +133,8 @@ class Warehouse:
                 df = read_delimited(self.spark, csv_sources[name], BRONZE_DDL[name])
             elif name in table_sources:
                 src = table_sources[name]
-                src = self.spark.read.parquet(src) if isinstance(src, str) else src
+                if isinstance(src, str):  # a path, or a table of the session's catalogue
+                    src = self.spark.read.parquet(src) if "/" in src else self.spark.table(src)
                 df = copy_table(src, BRONZE_DDL[name])
             else:
                 continue
@@ -166,8 +173,8 @@ class Warehouse:
         steps = [self._write_counted(self.silver, version, t, tables[t], "silver") for t in SILVER_TABLES]
         self.silver.publish(version)
         self._log(version, steps)
-        if self._gold_registered():
-            self.register_gold()
+        if self.gold.exists():
+            self.publish_gold()
         return _report(self.spark, steps, "table_name")
 
     # ------------------------------------------------------------ gold
@@ -202,40 +209,28 @@ class Warehouse:
             "fact_language": gold.fact_language(languages),
         }
 
-    def register_gold(self) -> dict[str, DataFrame]:
-        frames = self.gold_frames()
-        for obj, df in frames.items():
-            df.createOrReplaceTempView(self.view_name(obj))
-        return frames
-
-    def _gold_registered(self) -> bool:
-        return self.spark.catalog.tableExists(self.view_name(GOLD_OBJECTS[0]))
-
     def publish_gold(self) -> DataFrame:
-        """Register the sixteen gold views and report (object_name, row_count).
+        """Store the sixteen gold objects over the current silver and report (object_name, row_count).
 
-        While the views are counted, the four list extractions are cached, so
-        each list column is parsed once rather than once per view that reads
-        it; they are catalogue-sized, and a lost block is recomputed from silver.
+        Nothing becomes visible before all are written.  While they are, the
+        four list extractions are cached, so each list column is parsed once;
+        they are catalogue-sized, and a lost block is recomputed from silver.
         """
-        frames = self.register_gold()
+        frames = self.gold_frames()
         extractions = [frames[k] for k in ("vw_genre_extracted", "vw_company_extracted",
                                            "vw_country_extracted", "vw_language_extracted")]
         for frame in extractions:
             frame.persist()
-        steps = []
+        version = new_version()
         try:
-            for obj in GOLD_OBJECTS:
-                start = time.monotonic()
-                rows = self.spark.table(self.view_name(obj)).count()
-                step = LoadStep("gold", obj, rows, time.monotonic() - start)
-                log.info("gold.%s: %d rows in %.1f s", obj, step.rows, step.seconds)
-                self.steps.append(step)
-                steps.append(step)
+            steps = [self._write_counted(self.gold, version, obj, frames[obj], "gold") for obj in GOLD_OBJECTS]
         finally:
             for frame in extractions:
                 frame.unpersist()
-        self._log(self.silver.current_version() or "", steps)
+        self.gold.publish(version)
+        for obj in GOLD_OBJECTS:
+            self.gold.read(obj, version).createOrReplaceTempView(self.view_name(obj))
+        self._log(version, steps)
         return _report(self.spark, steps, "object_name")
 
     # ------------------------------------------------------------ all layers
@@ -246,10 +241,13 @@ class Warehouse:
 
         Returns (layer, object_name, row_count) for 7 + 5 + 16 objects.
         """
+        if missing := sorted(set(SILVER_SOURCES) - {*(csv_sources or {}), *(table_sources or {})}):
+            raise ValueError(f"a refresh needs sources for {missing}")
         self.steps = []
         self.load_bronze(csv_sources, table_sources)
         self.load_silver()
-        self.publish_gold()
+        if not any(s.layer == "gold" for s in self.steps):  # a reload has published it already
+            self.publish_gold()
         return _report(self.spark, self.steps, "object_name", with_layer=True)
 
 

@@ -7,8 +7,8 @@ skipping the line or turning its cells into NULLs.
 
 ``transcode`` reads quoted exports whose fields may hold commas, doubled
 quotes and line breaks, and writes them in another encoding (UTF-16 by
-default) with every field quoted, so that NULL (an empty unquoted field)
-stays distinct from empty text.  Multi-line records make a file
+default).  NULL is an empty unquoted field and empty text a quoted one, so
+the two stay distinct.  Multi-line records make a file
 unsplittable, so each source file is read by one task; many files still
 read in parallel.
 """
@@ -17,24 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.session import checkpoint_dir
 from reelhouse.sources.schemas import schema_of
 
 
-class TooManyBadLines(RuntimeError):
-    """More malformed lines than a tolerant read allows."""
-
-
-def read_delimited(spark: SparkSession, path: str, ddl: str, max_errors: int = 0) -> DataFrame:
-    """Read a headed, unquoted comma-separated export into the declared types.
-
-    With ``max_errors = 0`` (the default) the first malformed line fails the
-    read.  A positive ``max_errors`` tolerates up to that many malformed lines:
-    they are counted in one pass and dropped, and more of them raise
-    ``TooManyBadLines``.
-    """
-    if max_errors > 0:
-        return _read_tolerant(spark, path, ddl, max_errors)
+def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a headed, unquoted comma-separated export into the declared types; a malformed line fails the read."""
     return (spark.read.schema(schema_of(ddl))
             .option("header", True)
             .option("sep", ",")
@@ -49,29 +36,6 @@ def read_delimited(spark: SparkSession, path: str, ddl: str, max_errors: int = 0
             .csv(path))
 
 
-def _read_tolerant(spark: SparkSession, path: str, ddl: str, max_errors: int) -> DataFrame:
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField
-
-    schema = schema_of(ddl)
-    with_bad = schema.add(StructField("_corrupt_record", StringType(), True))
-    raw = (spark.read.schema(with_bad)
-           .option("header", True).option("sep", ",").option("quote", "").option("escape", "")
-           .option("nullValue", "").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt_record")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    # Spark refuses to query the corrupt-record column of a raw CSV scan on its
-    # own, so the parsed rows are checkpointed once and both the count and the
-    # good rows come from that copy.
-    checkpoint_dir(spark)
-    raw = raw.checkpoint(eager=True)
-    bad = raw.where(F.col("_corrupt_record").isNotNull()).count()
-    if bad > max_errors:
-        raise TooManyBadLines(f"{bad} malformed lines in {path}, at most {max_errors} allowed")
-    return raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-
-
 # The CSV reader hands an unquoted empty field over as its null marker and a
 # quoted empty field as its empty marker; a null marker that never occurs in
 # data keeps the two apart, so NULL and empty text survive a round trip.

@@ -63,17 +63,23 @@ class LayerStore:
         stream = fs.create(marker, False)
         stream.close()
 
-    def current_version(self) -> str | None:
+    def versions(self, table: str | None = None) -> list[str]:
+        """Published versions, oldest first; with ``table`` only those that wrote it."""
         fs, markers = _jvm_fs(self.spark, os.path.join(self.base, MARKERS))
         if not fs.exists(markers):
-            return None
-        names = [s.getPath().getName() for s in fs.listStatus(markers)]
-        return max(names) if names else None
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(markers))
+        return [v for v in names if table is None or fs.exists(_jvm_fs(self.spark, self.table_path(v, table))[1])]
+
+    def current_version(self) -> str | None:
+        return max(self.versions(), default=None)
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        version = version or self.current_version()
+        """``table`` of the given version, or of the newest one that wrote it: a
+        version that holds some tables leaves the others as they were."""
+        version = version or max(self.versions(table), default=None)
         if version is None:
-            raise FileNotFoundError(f"layer {self.base} has no published version")
+            raise FileNotFoundError(f"layer {self.base} has no published table {table}")
         return self.spark.read.parquet(self.table_path(version, table))
 
     def exists(self) -> bool:

@@ -13,9 +13,8 @@ associative and idempotent, so
 * late events are applied by event time, whatever order they arrive in;
 * a stream that stops and resumes from its checkpoint ends in the same table.
 
-The state table is partitioned by a hash bucket of ``movieId``; a batch
-reads and rewrites only the buckets it touches (dynamic partition overwrite),
-and the per-movie summary is recomputed for those buckets only.
+A batch appends its deciding rows as one change set; now and then the change
+sets are merged into a new snapshot.
 
 The streams keep their state in these tables through ``foreachBatch`` rather
 than in watermarked operator state: the current ratings must stay exact for
@@ -33,20 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_to_timestamp
-from reelhouse.session import checkpoint_dir
+from reelhouse.sources.schemas import RATING_FEED_DDL
+from reelhouse.sources.sinks import LayerStore, new_version
 
-STATE_BUCKETS = 8  # the fewest movie buckets a sized state gets
 SNAPSHOT_SOURCE = 0
 FEED_SOURCE = 1
 
-STATE_COLUMNS = ["userId", "movieId", "rating", "rated_at", "deleted", "src", "ev_at", "ev_id", "bucket"]
+STATE_COLUMNS = ["userId", "movieId", "rating", "rated_at", "deleted", "src", "ev_at", "ev_id"]
 
 
-def bucket_of(movie_id, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(movie_id), F.lit(buckets)).cast("int")
-
-
-def snapshot_rows(ratings: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+def snapshot_rows(ratings: DataFrame) -> DataFrame:
     """Typed ratings reduced to one row per pair: greatest timestamp, then greatest rating."""
     best = ratings.groupBy("userId", "movieId").agg(
         F.max(F.struct(F.col("timestamp"), F.col("rating"))).alias("s"))
@@ -54,11 +49,10 @@ def snapshot_rows(ratings: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame
         "userId", "movieId", F.col("s.rating").alias("rating"),
         epoch_to_timestamp("s.timestamp").alias("rated_at"),
         F.lit(False).alias("deleted"), F.lit(SNAPSHOT_SOURCE).alias("src"),
-        F.lit(None).cast("timestamp_ntz").alias("ev_at"), F.lit(None).cast("bigint").alias("ev_id"),
-        bucket_of(F.col("movieId"), buckets).alias("bucket"))
+        F.lit(None).cast("timestamp_ntz").alias("ev_at"), F.lit(None).cast("bigint").alias("ev_id"))
 
 
-def feed_rows(feed: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+def feed_rows(feed: DataFrame) -> DataFrame:
     """Feed events reduced to the deciding event per pair (latest rated_at, then event_id).
 
     Redelivered copies are identical, so the maximum is the same with or
@@ -72,8 +66,7 @@ def feed_rows(feed: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
         F.when(upsert, F.col("e.rating")).alias("rating"),
         F.when(upsert, F.col("e.rated_at")).alias("rated_at"),
         (~upsert).alias("deleted"), F.lit(FEED_SOURCE).alias("src"),
-        F.col("e.rated_at").alias("ev_at"), F.col("e.event_id").alias("ev_id"),
-        bucket_of(F.col("movieId"), buckets).alias("bucket"))
+        F.col("e.rated_at").alias("ev_at"), F.col("e.event_id").alias("ev_id"))
 
 
 def merge_rows(*frames: DataFrame) -> DataFrame:
@@ -82,9 +75,9 @@ def merge_rows(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         rows = rows.unionByName(f.select(*STATE_COLUMNS))
     best = rows.groupBy("userId", "movieId").agg(F.max(F.struct(
-        "src", "ev_at", "ev_id", "rating", "rated_at", "deleted", "bucket")).alias("w"))
+        "src", "ev_at", "ev_id", "rating", "rated_at", "deleted")).alias("w"))
     return best.select("userId", "movieId", "w.rating", "w.rated_at", "w.deleted", "w.src", "w.ev_at",
-                       "w.ev_id", "w.bucket")
+                       "w.ev_id")
 
 
 def current_ratings(state: DataFrame) -> DataFrame:
@@ -95,100 +88,65 @@ def current_ratings(state: DataFrame) -> DataFrame:
 def movie_summary(state: DataFrame) -> DataFrame:
     """Per movie over surviving pairs: pairs, rounded mean rating, first and last rated_at."""
     live = state.where(~F.col("deleted"))
-    return live.groupBy("bucket", "movieId").agg(
+    return live.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("total_rating"),
         F.round(F.avg("rating"), 2).alias("average_rating"),
         F.min("rated_at").alias("earliest_rating"),
         F.max("rated_at").alias("latest_rating"))
 
 
-BUCKET_MARKER = "_buckets_"
-TARGET_BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 65536
+COMPACT_AFTER = 16  # change sets that are read besides the snapshot before both become a new snapshot
 
 
 class RatingState:
-    """The stored current-ratings table and its per-movie summary under ``root``.
+    """Current ratings stored under ``root`` as a snapshot and the change sets after it.
 
-    The number of movie buckets is fixed when the state is created - given,
-    or sized from the snapshot at about 256 MB per bucket - and recorded
-    beside the state, so every later run merges with the same bucketing.
+    Applying a batch only writes its own deciding rows and publishes them with
+    one atomic marker, so a stop at any moment leaves the state before or after
+    the batch, never a part.  Readers merge the change sets into the snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.root = root
-        self.state_path = os.path.join(root, "current_ratings")
-        self.summary_path = os.path.join(root, "movie_summary")
-        self.buckets = self._recorded_buckets() or buckets
+        self.compact_after = compact_after
+        self.store = LayerStore(spark, root, "current_ratings")
 
-    def _recorded_buckets(self) -> int | None:
-        from reelhouse.sources.sinks import _jvm_fs
-        fs, root = _jvm_fs(self.spark, self.root)
-        if not fs.exists(root):
-            return None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(BUCKET_MARKER):
-                return int(name[len(BUCKET_MARKER):])
-        return None
-
-    def _record_buckets(self) -> None:
-        from reelhouse.sources.sinks import _jvm_fs
-        fs, marker = _jvm_fs(self.spark, os.path.join(self.root, f"{BUCKET_MARKER}{self.buckets}"))
-        if not fs.exists(marker):
-            fs.create(marker, False).close()
-
-    def _size_buckets(self, ratings: DataFrame) -> int:
-        try:
-            size = int(ratings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-        except Exception:
-            size = 0
-        return max(STATE_BUCKETS, min(MAX_BUCKETS, -(-size // TARGET_BUCKET_BYTES)))
-
-    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        # Rebalancing on the bucket groups each bucket's rows into few files;
-        # AQE splits a skewed bucket (the hot movie's) over several tasks.
-        mode = "dynamic" if dynamic else "static"
-        (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("bucket").parquet(path))
+    def _publish(self, table: str, rows: DataFrame) -> None:
+        version = new_version()
+        self.store.write(version, table, rows)
+        self.store.publish(version)
+
+    def _change_sets(self) -> list[str]:
+        snapshot = max(self.store.versions("snapshot"), default=None)
+        if snapshot is None:
+            raise RuntimeError(f"no current ratings under {self.root}; initialise them first")
+        return [v for v in self.store.versions("changes") if v > snapshot]
+
+    def initialised(self) -> bool:
+        return bool(self.store.versions("snapshot"))
 
     def initialise(self, ratings: DataFrame) -> None:
         """Start from the snapshot of typed silver ratings (replaces any earlier state here)."""
-        if self.buckets is None:
-            self.buckets = self._size_buckets(ratings)
-        self._record_buckets()
-        state = snapshot_rows(ratings, self.buckets)
-        self._write(state, self.state_path, dynamic=False)
-        self._write(movie_summary(self.spark.read.parquet(self.state_path)), self.summary_path, dynamic=False)
+        self._publish("snapshot", snapshot_rows(ratings))
 
     def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path)
-
-    def apply(self, feed: DataFrame) -> int:
-        """Merge a batch of feed events; rewrites only the touched buckets. Returns their number."""
-        checkpoint_dir(self.spark)
-        if self.buckets is None:
-            raise RuntimeError(f"no current-ratings state under {self.root}; initialise it first")
-        changes = feed_rows(feed, self.buckets)
-        touched = sorted(r[0] for r in changes.select("bucket").distinct().collect())
-        if not touched:
-            return 0
-        old = self.state().where(F.col("bucket").isin(touched))
-        # The merged buckets replace the very files they were read from, so they
-        # are materialised first; a reliable checkpoint also survives executor loss.
-        merged = merge_rows(old, changes).checkpoint(eager=True)
-        self._write(merged, self.state_path, dynamic=True)
-        # merged holds every row of the touched buckets, so their summary comes from it directly
-        self._write(movie_summary(merged), self.summary_path, dynamic=True)
-        return len(touched)
+        changes = [self.store.read("changes", v) for v in self._change_sets()]
+        return merge_rows(self.store.read("snapshot"), *changes) if changes else self.store.read("snapshot")
+
+    def apply(self, feed: DataFrame) -> None:
+        """Merge a batch of feed events."""
+        before = self._change_sets()
+        self._publish("changes", feed_rows(feed))
+        if len(before) + 1 >= self.compact_after:
+            self._publish("snapshot", self.state())
 
     def current(self) -> DataFrame:
         return current_ratings(self.state())
 
     def summary(self) -> DataFrame:
-        return self.spark.read.parquet(self.summary_path).select(
-            "movieId", "total_rating", "average_rating", "earliest_rating", "latest_rating")
+        """Per movie with ratings left: pairs, mean rating, first and last time."""
+        return movie_summary(self.state())
 
 
 # ---------------------------------------------------------------- streaming
@@ -258,6 +216,9 @@ class EventStore:
         return bool(fs.exists(p))
 
     def read(self) -> DataFrame:
+        """All events so far, with their day; none before the first batch."""
+        if not self.exists():
+            return self.spark.createDataFrame([], f"{RATING_FEED_DDL}, day date")
         return self.spark.read.parquet(self.path)
 
     def add(self, batch: DataFrame) -> list:
@@ -294,4 +255,8 @@ class DailyCounts:
          .partitionBy("day").parquet(self.path))
 
     def read(self) -> DataFrame:
+        from reelhouse.sources.sinks import _jvm_fs
+        fs, path = _jvm_fs(self.spark, self.path)
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], "movieId bigint, day date, upserts bigint, deletes bigint")
         return self.spark.read.parquet(self.path).select("movieId", "day", "upserts", "deletes")

@@ -2,8 +2,8 @@
 
 Each job starts from the typed silver ratings of ``location`` where needed,
 reads ``rating_feed`` (batch or as a stream) and returns the stored result.
-State, checkpoints and result tables go to a fresh folder under the
-warehouse folder.
+State, checkpoints and result tables go to ``root``, from which a later call
+resumes, or to a fresh folder under the warehouse folder.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ def _root(spark: SparkSession, label: str) -> str:
     return os.path.join(warehouse_dir(spark), f"{label}-{new_version()}")
 
 
-def _state(spark: SparkSession, location: str, label: str) -> RatingState:
-    state = RatingState(spark, _root(spark, label))
-    state.initialise(Layers(spark, location).typed_ratings)
+def _state(spark: SparkSession, location: str, label: str, root: str | None = None) -> RatingState:
+    state = RatingState(spark, root or _root(spark, label))
+    if not state.initialised():
+        state.initialise(Layers(spark, location).typed_ratings)
     return state
 
 
@@ -56,24 +57,24 @@ def incremental_fact_movie(spark: SparkSession, location: str) -> DataFrame:
     return state.summary()
 
 
-def stream_ratings_to_silver(spark: SparkSession, location: str) -> DataFrame:
+def stream_ratings_to_silver(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Current ratings kept up to date by a stream over the feed."""
-    state = _state(spark, location, "stream_ratings")
+    state = _state(spark, location, "stream_ratings", root)
     _stream(spark, location, state.root).ratings_to_state(state).awaitTermination()
     return state.current()
 
 
-def feed_dedup(spark: SparkSession, location: str) -> DataFrame:
+def feed_dedup(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Each distinct feed event once, written by a stream."""
-    root = _root(spark, "feed_dedup")
+    root = root or _root(spark, "feed_dedup")
     store = EventStore(spark, os.path.join(root, "events"))
     _stream(spark, location, root).dedup_events(store).awaitTermination()
     return store.events()
 
 
-def daily_movie_rating_counts(spark: SparkSession, location: str) -> DataFrame:
+def daily_movie_rating_counts(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
     """Daily upserts and deletes per movie by event time, kept by a stream."""
-    root = _root(spark, "daily_counts")
+    root = root or _root(spark, "daily_counts")
     store = EventStore(spark, os.path.join(root, "events"))
     counts = DailyCounts(spark, os.path.join(root, "daily_counts"))
     _stream(spark, location, root).daily_counts(store, counts).awaitTermination()

@@ -37,16 +37,16 @@ def test_replay_and_order_do_not_change_the_result(spark, sf001):
     early = feed.where(F.col("arrived_at") < "2018-11-15")
     late = feed.where(F.col("arrived_at") >= "2018-11-15")
 
-    whole = RatingState(spark, _folder(), buckets=8)
+    whole = RatingState(spark, _folder())
     whole.initialise(layers.typed_ratings)
     whole.apply(feed)
 
-    shuffled = RatingState(spark, _folder(), buckets=8)
+    shuffled = RatingState(spark, _folder(), compact_after=2)
     shuffled.initialise(layers.typed_ratings)
     for batch in (late, early, feed):
         shuffled.apply(batch)
         # after every batch the stored summary equals a full recomputation over the state
-        full = movie_summary(shuffled.state()).drop("bucket")
+        full = movie_summary(shuffled.state())
         assert _rows(shuffled.summary()) == _rows(full)
     assert _rows(shuffled.current()) == _rows(whole.current())
     assert _rows(shuffled.summary()) == _rows(whole.summary())
@@ -61,7 +61,7 @@ def test_stream_restart_matches_an_uninterrupted_run(spark, sf001):
     write(1)
 
     root = _folder()
-    state = RatingState(spark, root, buckets=8)
+    state = RatingState(spark, root)
     state.initialise(layers.typed_ratings)
     stream = FeedStream(spark, landing, root, RATING_FEED_DDL, max_files_per_trigger=1)
     stream.ratings_to_state(state).awaitTermination()
@@ -69,7 +69,7 @@ def test_stream_restart_matches_an_uninterrupted_run(spark, sf001):
     write(3)
     FeedStream(spark, landing, root, RATING_FEED_DDL, max_files_per_trigger=1).ratings_to_state(state).awaitTermination()
 
-    batch = RatingState(spark, _folder(), buckets=8)
+    batch = RatingState(spark, _folder())
     batch.initialise(layers.typed_ratings)
     batch.apply(feed)
     assert _rows(state.current()) == _rows(batch.current())
@@ -96,3 +96,27 @@ def test_dedup_and_daily_counts_survive_a_restart(spark, sf001):
     want = _rows(distinct.groupBy("movieId", F.to_date("rated_at").alias("day")).agg(
         F.count_if(F.col("op") == "upsert"), F.count_if(F.col("op") == "delete")))
     assert _rows(counts.read()) == want
+
+
+def test_stop_during_a_merge_and_a_movie_without_ratings_left(spark, monkeypatch):
+    ratings = spark.createDataFrame([(1, 7, 4.0, 100), (2, 8, 3.0, 100)], "userId long, movieId long, rating double, timestamp long")
+    feed = spark.createDataFrame([(1, 1, 7, None, "2018-10-02 00:00:00", "delete", "2018-10-02 00:00:00")],
+                                 "event_id long, userId long, movieId long, rating double, rated_at string, op string, arrived_at string")
+    feed = feed.withColumns({c: F.to_timestamp_ntz(c) for c in ("rated_at", "arrived_at")})
+    state = RatingState(spark, _folder())
+    state.initialise(ratings)
+    with monkeypatch.context() as stop:
+        stop.setattr(state.store, "publish", lambda version: (_ for _ in ()).throw(RuntimeError("stopped")))
+        try:
+            state.apply(feed)
+        except RuntimeError:
+            pass
+    assert state.current().count() == 2
+    state.apply(feed)
+    assert [(r.userId, r.movieId) for r in state.current().collect()] == [(2, 8)]
+    assert [r.movieId for r in state.summary().collect()] == [8]
+
+
+def test_empty_stores_have_no_rows(spark):
+    assert EventStore(spark, os.path.join(_folder(), "none")).events().count() == 0
+    assert DailyCounts(spark, os.path.join(_folder(), "none")).read().count() == 0

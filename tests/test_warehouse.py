@@ -130,15 +130,28 @@ def test_create_tables_publishes_empty_declared_tables(spark):
                                                 ("rating", "double"), ("timestamp", "string")]
 
 
-def test_tolerant_csv_read_counts_bad_lines(spark):
-    from reelhouse.sources.csv import TooManyBadLines
+def test_bronze_loads_are_complete_or_fail(spark):
     folder = _folder()
-    path = _csv(folder, "some_bad", "userId,movieId,rating,timestamp\n1,2,3.5,9\nx,2,1,1\n3,4,,\n")
-    rows = read_delimited(spark, path, BRONZE_DDL["ratings"], max_errors=1).collect()
-    assert [tuple(r) for r in rows] == [(1, 2, 3.5, "9"), (3, 4, None, None)]
-    worse = _csv(folder, "more_bad", "userId,movieId,rating,timestamp\nx,1,1,1\ny,1,1,1\n")
-    with pytest.raises(TooManyBadLines):
-        read_delimited(spark, worse, BRONZE_DDL["ratings"], max_errors=1)
+    csv, tables = _small_sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(folder, "wh"))
+    wh.load_bronze(csv, tables)
+    with pytest.raises(ValueError, match="keyword"):
+        wh.load_bronze(csv, {"keyword": tables["keywords"]})
+    with pytest.raises(ValueError, match="credits"):
+        wh.refresh(csv, {k: v for k, v in tables.items() if k != "credits"})
+    wh.load_bronze({"links": csv["links"]})
+    assert wh.bronze.read("ratings").count() == 4 and wh.bronze.read("links").count() == 2
+
+
+def test_other_sessions_read_gold_after_a_reload(spark):
+    folder = _folder()
+    csv, tables = _small_sources(spark, folder)
+    root = os.path.join(folder, "wh")
+    Warehouse(spark, root, name="here").refresh(csv, tables)
+    more = _csv(folder, "later", "userId,movieId,rating,timestamp\n9,9,1.0,5\n")
+    Warehouse(spark, root).load_bronze({"ratings": more})
+    Warehouse(spark, root).load_silver()
+    assert [r.movieId for r in Warehouse(spark.newSession(), root).gold.read("fact_movie").collect()] == [9]
 
 
 def test_load_log_records_rows_and_seconds(spark):
