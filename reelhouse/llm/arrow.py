@@ -11,12 +11,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 BROADCAST_ROWS = 200_000
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of about ``BATCH_BYTES``, so that
+    workers that read whole texts stay small; a batch holds 10,000 rows of any length otherwise."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -32,6 +39,7 @@ def with_computed(df: DataFrame, source: str, fields: str,
     ``keep`` names the input columns to return, all by default; a new column
     replaces an input column of the same name.
     """
+    bound_batches(df.sparkSession)
     added = T.StructType.fromDDL(fields)
     names = {f.name.lower() for f in added}
     wanted = {c.lower() for c in (df.columns if keep is None else keep)}

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelhouse.llm.arrow import ranges, slices, sums, utf8
+from reelhouse.llm.arrow import bound_batches, ranges, slices, sums, utf8
 from reelhouse.operators.keys import with_sequence_key
 from reelhouse.session import checkpoint_dir
 
 SLICE_BYTES = 1 << 22
-KNOWN_WORDS = 1_000_000  # tokenised words a worker remembers; it starts over beyond that
+KNOWN_WORDS = 700_000  # tokenised words a worker remembers; it starts over beyond that
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 #: White space in which a token may reach across a space: such texts are tokenised whole.
 _JOINED = f"{_SPACE} (?:{_SPACE}|$)"
@@ -99,6 +99,7 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int = 102
     numbers).  Null texts count as empty and give one piece of one id.
     ``tokenizer`` is the path of a tokenizer file that every worker can read.
     """
+    bound_batches(docs.sparkSession)
     names = ("piece", "start", "length", "ids_crc32")
     kept = [f for f in docs.schema if f.name in (docs.columns if keep is None else keep) and f.name.lower() not in names]
     schema = T.StructType(kept + list(T.StructType.fromDDL("piece int, start long, length long, ids_crc32 long")))
