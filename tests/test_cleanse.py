@@ -27,7 +27,7 @@ CASES = {
                    ("1995-10-30 12:00:00", dt.date(1995, 10, 30)), ("1995-02-30", None),
                    ("1995-10-30 junk", None), ("0000-01-01", None), ("22", None), ("10/30/1995", None),
                    ("", None), (None, None)],
-    "clean_runtime": [("1", 1), ("600", 600), ("0", None), ("601", None), ("81.0", None), (None, None)],
+    "clean_runtime": [("1", 1), ("600", 600), ("0", None), ("601", None), ("81.0", None), ("\t81", None), ("81\n", None), (None, None)],
     "clean_money": [("0", None), ("1", None), ("2", 2), ("3000000000", 3000000000), ("1e3", None),
                     ("/a.jpg", None), (None, None)],
     "clean_float": [("21.5", 21.5), ("-1", -1.0), ("1e-06", 1e-06), ("NaN", None), ("inf", None),

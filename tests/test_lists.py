@@ -18,6 +18,7 @@ COMPANY_CASES = [
     ("[{'id': '12', 'name': 'A'}]", True, [(12, "A")]),
     ("[{'id': 'abc', 'name': 'A'}]", True, [(None, "A")]),
     ("[1, {'id': 2}]", False, []),
+    ("[null, {'id': 1, 'name': 'A'}]", False, []),
     ("[{'id': 1, 'id': 2}]", False, []),
     ("[{'id': 1, 'name': \"L'Atelier\"}, {'id': 2, 'name': 'None Such'}]", False, []),
     ("[{'id': 1, 'name': None}]", False, []),
