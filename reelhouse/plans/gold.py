@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.lists import cut, int_field, parse_swapped_list, unnest
+from reelhouse.functions.lists import cut, element_schema, int_field, parse_swapped_list, unnest
 from reelhouse.functions.pyliteral import list_literal_as_json, literal_as_json
 from reelhouse.functions.times import epoch_to_timestamp, rounded_mean
 
@@ -174,27 +174,16 @@ CAST_FIELDS = ["id", "name", "character", "order", "gender"]
 CREW_FIELDS = ["id", "name", "department", "job", "gender"]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
+def _credit_elements(credits: DataFrame, column: str, fields: list[str]) -> DataFrame:
+    """One row per element of a credits list, read as a Python literal.
 
-    The literal reader is the one per-row Python step; when the source sits in
-    fewer partitions than there are cores (a handful of large files), a
-    round-robin repartition lets every core share that work.
+    The outer unnesting keeps the optimizer from adding a filter that would
+    parse every list once more; lists without elements are dropped after it.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def _credit_elements(credits: DataFrame, column: str, fields: list[str]) -> DataFrame:
-    """One row per element of a credits list, read as a Python literal."""
-    schema = "array<struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">>"
-    lists = _spread(credits.where(F.col(column).isNotNull()).select("id", column))
-    src = lists.select(
-        F.col("id").alias("credit_movie_id"),
-        F.from_json(list_literal_as_json(column), schema).alias("elements"))
-    return src.select("credit_movie_id", F.inline("elements"))
+    elements = F.from_json(list_literal_as_json(column), element_schema(fields))
+    rows = credits.where(F.col(column).isNotNull()).select(
+        F.col("id").alias("credit_movie_id"), F.posexplode_outer(elements).alias("place", "element"))
+    return rows.where(F.col("place").isNotNull()).select("credit_movie_id", "element.*")
 
 
 def cast_extracted(credits: DataFrame) -> DataFrame:

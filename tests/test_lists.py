@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import ast
 import json
+import random
 
-import pytest
-
-from reelhouse.functions.pyliteral import literal_to_json
+from reelhouse.functions.pyliteral import list_literal_as_json, literal_as_json
 from reelhouse.plans import gold, prepare, quality
 
 # (silver production_companies text, passes the strict test, extracted (id, name) rows)
@@ -78,18 +78,50 @@ def test_cast_lists_read_as_python_literals(spark):
     assert got == [(5, 7, "Kadra Čapard", "Xé", 1, 0), (5, 11696, "Dan O'Zell", "Talo", 0, 1)]
 
 
-@pytest.mark.parametrize("text", [
+def _by_python(text: str, floats: bool = True) -> str | None:
+    """The same reading with Python's own literal reader."""
+    scalars = (str, int, bool, type(None)) + ((float,) if floats else ())
+    try:
+        value = ast.literal_eval(text.strip(" "))
+        dicts = value if isinstance(value, list) else [value]
+        if not all(isinstance(d, dict) and all(isinstance(k, str) for k in d)
+                   and all(isinstance(v, scalars) for v in d.values()) for d in dicts):
+            return None
+        out = json.dumps(value, ensure_ascii=False)
+        out.encode()
+        return out.replace("'", "\\u0027")
+    except (ValueError, SyntaxError):
+        return None
+
+
+LITERALS = [
+    "[]", "{}", " [{}] ", "[{'id': 1,}, ]", "[{'a': +5, 'b': -0.5, 'c': 1.25}]",
     "[{'id': 1, 'name': \"L'Atelier\"}, {'id': 2, 'name': 'None Such'}]",
     "[{'id': 1, 'name': None, 'ok': True, 'x': 1.5}]",
-    "[{'id': 1, 'name': 'a\\xa0b'}]",
     "{'id': 10, 'name': 'Saga', 'poster_path': '/a.jpg', 'backdrop_path': None}",
-])
-def test_literal_repair_laws(text):
-    out = literal_to_json(text, allow_dict=True)
-    assert out is not None and "'" not in out
-    import ast
-    assert json.loads(out) == ast.literal_eval(text)
-    assert literal_to_json(out, allow_dict=True) in (None, out)
+    r"[{'a': 'a\xa0b \u010c \U0001F600 \101 \\x41 \' \" \n\t'}]", "[{'a': 'tab\there, é雨😀: None'}]",
+    r"[{'a': '\ud83d'}]", r"[{'a': '\x4'}]", "[{'a': 'line\nend'}]",
+    "[1]", "[None]", "[{'a': [1]}]", "[{1: 'a'}]", "[{'a': 'cut", "[{'a' 1}]", "[{'a': 1}] x", "[{,}]", "[,]", "[{'a': 007}]", "x", "",
+]
+
+
+def test_literals_read_as_python_reads_them(spark):
+    pick = random.Random(5)
+    signs = "ab '\"\\,:{}[]\n\té雨😀None1"
+    value = lambda: pick.choice([None, True, False, pick.randint(-99, 10 ** 12), "".join(pick.choices(signs, k=pick.randint(0, 9)))])
+    made = [repr([{str(value()): value() for _ in range(pick.randint(0, 4))} for _ in range(pick.randint(0, 4))]) for _ in range(300)]
+    cut_off = [t[:pick.randint(0, len(t))] for t in made]
+    texts = spark.createDataFrame([(t,) for t in LITERALS + made + cut_off], "t string")
+    for r in texts.select("t", literal_as_json("t").alias("any"), list_literal_as_json("t").alias("lists")).collect():
+        assert r["any"] == _by_python(r.t), r.t
+        assert r["lists"] == (_by_python(r.t, floats=False) if r.t.strip(" ").startswith("[") else None), r.t
+
+
+def test_long_lists_and_strings_are_read_whole(spark):
+    many = str([{"id": i, "name": "it's"} for i in range(30_000)])
+    escapes = "[{'a': '" + r"\x41" * 100_000 + "'}]"
+    got = spark.createDataFrame([(many,), (escapes,)], "t string").select("t", literal_as_json("t").alias("j")).collect()
+    assert all(r.j == _by_python(r.t) for r in got)
 
 
 def test_repair_json_lists_keeps_other_cells(spark):
@@ -108,9 +140,7 @@ def test_repair_json_lists_keeps_other_cells(spark):
     assert [tuple(r) for r in gold.company_extracted(movies).collect()] == [(1, 1, "L'Atelier")]
 
 
-def test_credit_lists_reject_floats_but_repairs_keep_them(spark):
-    assert literal_to_json("[{'id': 1, 'x': 1.5}]", allow_float=False) is None
-    assert literal_to_json("[{'id': 1, 'x': 1.5}]") == '[{"id": 1, "x": 1.5}]'
+def test_credit_lists_reject_floats(spark):
     credits = spark.createDataFrame([("[{'id': 1, 'name': 'a', 'order': 0.5}]", None, 1)],
                                     "cast string, crew string, id int")
     assert gold.cast_extracted(credits).count() == 0
