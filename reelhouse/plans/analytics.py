@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.lists import cut, int_field, parse_swapped_list
 from reelhouse.operators.topk import top_k_per_group
-from reelhouse.plans import gold
 from reelhouse.plans.layers import Layers
 
 # ---------------------------------------------------------------- shared building blocks
@@ -189,13 +189,15 @@ def top_rated_movies(ratings: DataFrame, k: int = 100, min_ratings: int = 50) ->
     return ranked.select("rank", "movieId", F.col("ratings").cast("bigint"), "average_rating")
 
 
-def company_financials(company_rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per production company: films, known budgets and revenues, released films."""
-    pairs = (company_rows.select("movie_id", "company_id")
-             .where(F.col("company_id").isNotNull()).distinct())
-    m = movies.select("movie_id", "budget", "revenue", "status_groups")
-    joined = pairs.join(m, "movie_id")
-    return joined.groupBy("company_id").agg(
+def company_financials(movies: DataFrame) -> DataFrame:
+    """Per production company: films, known budgets and revenues, released films.
+
+    A film's companies stand in the row of its figures, so nothing is joined.
+    """
+    listed = parse_swapped_list("production_companies", ["id"])
+    ids = F.array_distinct(F.transform(listed, lambda e: int_field(e["id"])))
+    films = movies.select(F.explode(ids).alias("company_id"), "budget", "revenue", "status_groups")
+    return films.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("budget").alias("with_budget"),
         F.sum("budget").alias("total_budget"),
@@ -203,12 +205,12 @@ def company_financials(company_rows: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_if(F.col("status_groups") == "released").alias("released"))
 
 
-def country_release_counts(country_rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """Films per production country and release year."""
-    pairs = country_rows.select("movie_id", "iso_3166_1").distinct()
-    joined = pairs.join(dim.select("movie_id", "release_year"), "movie_id")
-    return joined.groupBy("iso_3166_1", "release_year").agg(
-        F.countDistinct("movie_id").alias("movies"))
+def country_release_counts(movies: DataFrame) -> DataFrame:
+    """Films per production country and release year, a film once per country."""
+    listed = parse_swapped_list("production_countries", ["iso_3166_1"])
+    codes = F.array_distinct(F.transform(listed, lambda e: cut(e["iso_3166_1"], 2)))
+    films = movies.select(F.explode(codes).alias("iso_3166_1"), F.year("release_date").alias("release_year"))
+    return films.groupBy("iso_3166_1", "release_year").agg(F.count(F.lit(1)).alias("movies"))
 
 
 def rated_catalogue_ids(ratings: DataFrame, links: DataFrame) -> DataFrame:
@@ -232,14 +234,22 @@ def language_catalogue_share(movies: DataFrame, links: DataFrame, ratings: DataF
 
 
 def monthly_rating_activity(times: DataFrame) -> DataFrame:
-    """Per calendar month: ratings, active users and movies, mean rating."""
+    """Per calendar month: ratings, active users and movies, mean rating.
+
+    Users and movies are counted in an aggregation each, both combined on the
+    map side; only the few monthly rows are joined.
+    """
     dated = times.where(F.col("rating_date").isNotNull()).withColumn(
         "month", F.trunc(F.to_date("rating_date"), "month"))
-    return dated.groupBy("month").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("userId").alias("users"),
-        F.countDistinct("movieId").alias("movies"),
-        F.avg("rating").alias("average_rating"))
+    movies = (dated.groupBy("month", "movieId")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum"))
+              .groupBy("month")
+              .agg(F.sum("rows").alias("ratings"), F.count("movieId").alias("movies"),
+                   F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum")))
+    users = dated.select("month", "userId").distinct().groupBy("month").agg(F.count("userId").alias("users"))
+    return movies.join(users, "month").select(
+        "month", "ratings", "users", "movies",
+        _mean_from_parts(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"))
 
 
 def rating_activity_by_weekday(times: DataFrame) -> DataFrame:
@@ -294,14 +304,15 @@ def top_movies_per_year(times: DataFrame, k: int = 10) -> DataFrame:
 def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: str = "hour") -> DataFrame:
     """Per user: maximal runs of ratings each at most ``gap_minutes`` after the previous.
 
-    Sessions are first found within (user, hour) slices, so no task sorts more
-    than one hour of one user's ratings; the slice sessions are then chained
+    Ratings of one user and second are counted first.  Sessions are then found
+    within (user, hour) slices, which hold at most one row per second however
+    often a rating repeats; the slice sessions are then chained
     across slice borders by a second window over those pieces, at most one per
     active hour of a user.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    dated = times.where(F.col("rating_date").isNotNull()).select(
-        "userId", "rating_date", F.date_trunc(slice_unit, "rating_date").alias("_slice"))
+    dated = (times.where(F.col("rating_date").isNotNull()).groupBy("userId", "rating_date")
+             .agg(F.count(F.lit(1)).alias("_rows")).withColumn("_slice", F.date_trunc(slice_unit, "rating_date")))
     w = Window.partitionBy("userId", "_slice").orderBy("rating_date")
     prev = F.lag("rating_date").over(w)
     starts = dated.withColumn("_new", F.when(prev.isNull() | (F.col("rating_date") > prev + gap), 1)
@@ -309,7 +320,7 @@ def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: st
     local = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = local.groupBy("userId", "_slice", "_sid").agg(
         F.min("rating_date").alias("start"), F.max("rating_date").alias("end"),
-        F.count(F.lit(1)).alias("n"))
+        F.sum("_rows").alias("n"))
     w2 = Window.partitionBy("userId").orderBy("start", "end")
     prev_end = F.max("end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     chained = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1)
@@ -418,13 +429,11 @@ def job_top_rated_movies(spark: SparkSession, location: str) -> DataFrame:
 
 
 def job_company_financials(spark: SparkSession, location: str) -> DataFrame:
-    layers = Layers(spark, location)
-    return company_financials(layers.companies, layers.movies)
+    return company_financials(Layers(spark, location).typed_movies)
 
 
 def job_country_release_counts(spark: SparkSession, location: str) -> DataFrame:
-    layers = Layers(spark, location)
-    return country_release_counts(layers.countries, gold.dim_movies(layers.movies))
+    return country_release_counts(Layers(spark, location).typed_movies)
 
 
 def job_language_catalogue_share(spark: SparkSession, location: str) -> DataFrame:
