@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,6 +26,19 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct, to carry them past columns of any name; ``row.*`` gives them back."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``max_rows`` rows, else unchanged."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -45,7 +58,7 @@ def with_computed(df: DataFrame, source: str, fields: str,
     wanted = {c.lower() for c in (df.columns if keep is None else keep)}
     kept = [f for f in df.schema if f.name.lower() in wanted and f.name.lower() not in names]
     types = [to_arrow_type(f.dataType) for f in added]
-    read = f"_{source}_read"
+    read = free_name(df, "read")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

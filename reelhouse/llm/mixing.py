@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrow import small_side
+from reelhouse.llm.arrow import small_side, whole_row
 from reelhouse.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,14 +82,15 @@ def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tupl
     """
     checkpoint_dir(docs.sparkSession)
     new = ("size", "source_size", "target", "copies", "taken")
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new])
-    size = word_count(F.col(text))
+    size = word_count(F.col("text"))
     draw = F.struct(
-        (-F.log((F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / (1 << 52))
-         / prose_weight(F.col(text), F.col("size"))).alias("at"),
-        F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text)).alias("tie"))
-    drawn = docs.withColumn("size", size).withColumn("_draw", draw)
-    rows = drawn.select(F.col(source).alias("source"), "size", F.col("_draw").alias("draw")).withColumn(
+        (-F.log((F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(1 << 52)) + 0.5) / (1 << 52))
+         / prose_weight(F.col("text"), F.col("size"))).alias("at"),
+        F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("text")).alias("tie"))
+    drawn = (docs.select(whole_row(docs.drop(*new)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
+                         F.col(source).alias("source"))
+             .withColumn("size", size).withColumn("draw", draw))
+    rows = drawn.select("source", "size", "draw").withColumn(
         "slice", F.floor((1 - F.exp(-F.col("draw.at"))) * slices)).checkpoint()
 
     parts = rows.groupBy("source", "slice").agg(F.sum("size").alias("part_size")).checkpoint()
@@ -114,11 +115,9 @@ def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tupl
             .groupBy("s").agg(F.max("draw").alias("last_draw")))
     cuts = (targets.join(meeting.select(F.col("s").alias("m"), "at_slice"), F.col("source").eqNullSafe(F.col("m")), "left")
             .join(last, F.col("source").eqNullSafe(F.col("s")), "left")
-            .select(F.col("source").alias("_source"), "source_size", "target", F.col("passes").alias("_passes"),
-                    F.col("at_slice").alias("_slice"), F.col("last_draw").alias("_last")).checkpoint())
-    own_slice = F.floor((1 - F.exp(-F.col("_draw.at"))) * slices)
-    selected = F.coalesce((own_slice < F.col("_slice")) | (F.col("_draw") <= F.col("_last")), F.lit(False))
-    return (drawn.join(small_side(cuts), F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", (F.col("_passes") + selected.cast("int")).cast("int"))
-            .withColumn("taken", F.col("size") * F.col("copies"))
-            .drop("_draw", "_source", "_passes", "_slice", "_last"))
+            .select(F.col("source").alias("of"), "source_size", "target", "passes", "at_slice", "last_draw").checkpoint())
+    own_slice = F.floor((1 - F.exp(-F.col("draw.at"))) * slices)
+    selected = F.coalesce((own_slice < F.col("at_slice")) | (F.col("draw") <= F.col("last_draw")), F.lit(False))
+    return (drawn.join(small_side(cuts), F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("copies", (F.col("passes") + selected.cast("int")).cast("int"))
+            .select("row.*", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))

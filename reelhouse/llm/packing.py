@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelhouse.llm.arrow import bound_batches, ranges, slices, sums, utf8
+from reelhouse.llm.arrow import bound_batches, free_name, ranges, slices, sums, utf8, whole_row
 from reelhouse.operators.keys import with_sequence_key
 from reelhouse.session import checkpoint_dir
 
@@ -130,7 +130,7 @@ def token_pieces(docs: DataFrame, text: str, tokenizer: str, capacity: int = 102
                     columns + [pa.array(x, to_arrow_type(f.dataType)) for x, f in zip(made, schema[len(kept):])],
                     schema.names)
 
-    read = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).alias("_text"))
+    read = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).alias(free_name(docs, "read")))
     return read.mapInArrow(cut, schema)
 
 
@@ -178,22 +178,23 @@ def pack_best_fit(pieces: DataFrame, length: str = "length", capacity: int = 102
 
     Lengths lie between 1 and ``capacity``; others, and nulls, are an error
     of the caller and get no sequence.  Sequence numbers count from 0.
+    Columns of the new names in ``pieces`` are replaced.
     """
     spark = pieces.sparkSession
-    fits = F.col(length).between(1, capacity)
+    fits = F.col("size").between(1, capacity)
     checkpoint_dir(spark)
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()  # ranking reads them twice
-    ranked = with_sequence_key(pieces, "_rank", [length])
-    counts = {r[0]: r[1] for r in ranked.where(fits).groupBy(length).count().sort(length).collect()}
+    pieces = pieces.drop("sequence_id", "offset")
+    ranked = with_sequence_key(pieces.select(whole_row(pieces).alias("row"), F.col(length).alias("size"))
+                               .checkpoint(), "rank", ["size"])  # ranking reads them twice
+    counts = {r[0]: r[1] for r in ranked.where(fits).groupBy("size").count().sort("size").collect()}
     before, first = ranked.where(~F.coalesce(fits, F.lit(False))).count(), {}
-    outside = ranked.where(F.col(length) > capacity).count() if before else 0
+    outside = ranked.where(F.col("size") > capacity).count() if before else 0
     before -= outside
     for size, number in counts.items():
         first[size], before = before + 1, before + number
     runs = [(size, first[size] + rank, first[size] + rank + number - 1, sequence, offset)
             for size, rank, number, sequence, offset in best_fit_runs(counts, capacity)]
-    table = spark.createDataFrame(runs, "_size long, _from long, _to long, _first long, offset long")
-    at = (F.col(length) == F.col("_size")) & F.col("_rank").between(F.col("_from"), F.col("_to"))
+    table = spark.createDataFrame(runs, "run_size long, begin long, end long, first long, offset long")
+    at = (F.col("size") == F.col("run_size")) & F.col("rank").between(F.col("begin"), F.col("end"))
     return (ranked.join(F.broadcast(table), at, "left")
-            .withColumn("sequence_id", F.col("_first") + F.col("_rank") - F.col("_from"))
-            .drop("_rank", "_size", "_from", "_to", "_first"))
+            .select("row.*", "offset", (F.col("first") + F.col("rank") - F.col("begin")).alias("sequence_id")))

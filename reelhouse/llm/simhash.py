@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrow import ranges, slices, sums, utf8, with_computed
+from reelhouse.llm.arrow import ranges, slices, sums, utf8, whole_row, with_computed
 from reelhouse.llm.hashing import words, xxh64
 from reelhouse.operators.graph import connected_components
 from reelhouse.session import checkpoint_dir
@@ -177,9 +177,11 @@ def near_duplicate_groups(prints: DataFrame, key: str, distance: int = 3) -> Dat
     """Add ``component_id`` to rows of (``key``, ``simhash``): the smallest key reachable over near fingerprints.
 
     Equal fingerprints are near, those of empty texts too.  Rows with a null
-    key take part; a group without any key has a null ``component_id``.
+    key take part; a group without any key has a null ``component_id``.  A
+    ``component_id`` in ``prints`` is replaced.
     """
     checkpoint_dir(prints.sparkSession)
+    prints = prints.drop("component_id")
     distinct = prints.groupBy("simhash").agg(F.min(key).alias("first_key"), F.count(F.lit(1)).alias("rows")).checkpoint()
     linked = connected_components(near_links(distinct, distance).checkpoint(), "a", "b")
     member = (distinct.join(linked.withColumnRenamed("vertex", "simhash"), "simhash", "left")
@@ -199,11 +201,9 @@ def one_per_group(docs: DataFrame, key: str, text: str, shingle: int = 3, distan
     and of rows equal in both one stays.  Columns are unchanged.
     """
     checkpoint_dir(docs.sparkSession)
-    marks = [F.xxhash64(F.lit(n), F.col(key), F.col(text)).alias(f"_mark{n}") for n in (1, 2)]
-    marked = docs.select("*", *marks)
-    row = F.struct(F.col(key).isNull(), F.col(key), "_mark1", "_mark2")
-    prints = (fingerprints(marked, text, shingle, keep=[key, "_mark1", "_mark2"])
-              .select("simhash", row.alias("row")).checkpoint())
-    first = near_duplicate_groups(prints, "row", distance).select("component_id._mark1", "component_id._mark2").distinct()
-    return (marked.join(first, ["_mark1", "_mark2"], "left_semi")
-            .dropDuplicates(["_mark1", "_mark2"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    marks = [F.xxhash64(F.lit(n), F.col(key), F.col(text)).alias(f"mark{n}") for n in (1, 2)]
+    order = F.struct(F.col(key).isNull(), F.col(key), *marks).alias("order")
+    prints = fingerprints(docs.select(order, F.col(text).alias("text")), "text", shingle, keep=["order"]).checkpoint()
+    first = near_duplicate_groups(prints, "order", distance).select("component_id.mark1", "component_id.mark2").distinct()
+    return (docs.select(whole_row(docs).alias("row"), *marks).join(first, ["mark1", "mark2"], "left_semi")
+            .dropDuplicates(["mark1", "mark2"]).select("row.*"))
