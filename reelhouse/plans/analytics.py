@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import cut, int_field, parse_swapped_list
 from reelhouse.operators.topk import top_k_per_group
+from reelhouse.plans.gold import CURATED_GENRES
 from reelhouse.plans.layers import Layers
 
 # ---------------------------------------------------------------- shared building blocks
@@ -53,12 +54,22 @@ def per_movie_ratings(ratings: DataFrame) -> DataFrame:
         F.sum("rating").alias("rating_sum"))
 
 
-def movie_genres(links: DataFrame, movies: DataFrame, genre_rows: DataFrame) -> DataFrame:
-    """Distinct (movieId, movie_id, genre_id): the curated genres reachable from
-    each ratings-side movie through the id map."""
-    lm = link_movies(links, movies).where(F.col("movie_id").isNotNull())
-    fg = genre_rows.select("movie_id", "genre_id").where(F.col("genre_id").isNotNull()).distinct()
-    return lm.select("movieId", "movie_id").join(fg, "movie_id").distinct()
+def film_genres(movies: DataFrame) -> DataFrame:
+    """(id, genre_id) per catalogue row with a catalogue id, and curated genre of it.
+
+    A film's genres stand in its row, so no key is needed to list each once.
+    """
+    curated = F.array(*[F.lit(name.lower()) for name in CURATED_GENRES])
+    listed = F.filter(parse_swapped_list("genres", ["id", "name"]),
+                      lambda e: F.array_contains(curated, F.lower(F.rtrim(cut(e["name"], 200)))))
+    ids = F.array_distinct(F.transform(listed, lambda e: int_field(e["id"])))
+    return (movies.where(F.col("id").isNotNull()).select("id", F.explode(ids).alias("genre_id"))
+            .where(F.col("genre_id").isNotNull()))
+
+
+def reached_from(links: DataFrame, films: DataFrame) -> DataFrame:
+    """``films`` (by catalogue ``id``) once per ratings-side movie that the id map links to them, without the id."""
+    return links.select("movieId", F.col("tmdbId").alias("id")).join(films, "id").drop("id").distinct()
 
 
 def _mean_from_parts(total, count, digits: int | None = 2):
@@ -66,30 +77,25 @@ def _mean_from_parts(total, count, digits: int | None = 2):
     return F.round(mean, digits) if digits is not None else mean
 
 
-def genre_rating_summary(ratings: DataFrame, links: DataFrame, movies: DataFrame,
-                         genre_rows: DataFrame) -> DataFrame:
+def genre_rating_summary(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
     """Per curated genre: rated movies, ratings and their rounded mean.
 
     A rating reaches a genre through its movieId; counting each
     (genre, movieId) once counts each rating once per genre even when
     several catalogue rows share the catalogue id.
     """
-    per_movie = per_movie_ratings(ratings)
-    mg = movie_genres(links, movies, genre_rows)
-    rated = mg.join(per_movie.select("movieId"), "movieId", "left_semi")
-    movie_counts = rated.select("genre_id", "movie_id").distinct().groupBy("genre_id").agg(
-        F.count(F.lit(1)).alias("movies"))
-    genre_movies = mg.select("genre_id", "movieId").distinct().join(per_movie, "movieId")
-    sums = genre_movies.groupBy("genre_id").agg(
-        F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"),
-        F.sum("rating_sum").alias("rating_sum"))
+    films = film_genres(movies)
+    rated_ids = rated_catalogue_ids(ratings, links)
+    movie_counts = (films.join(rated_ids, F.col("id") == F.col("rated_id"))
+                    .groupBy("genre_id").agg(F.count(F.lit(1)).alias("movies")))
+    sums = (reached_from(links, films).join(per_movie_ratings(ratings), "movieId").groupBy("genre_id").agg(
+        F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum")))
     out = sums.join(movie_counts, "genre_id")
     return out.select("genre_id", F.col("movies").cast("bigint"), F.col("ratings").cast("bigint"),
                       _mean_from_parts(F.col("rating_sum"), F.col("rated")).alias("average_rating"))
 
 
-def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame,
-                        genre_rows: DataFrame) -> DataFrame:
+def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and curated genre: ratings and their exact mean.
 
     Each rating joins the distinct genres of its movieId (a catalogue-sized
@@ -97,8 +103,7 @@ def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame,
     genre; one aggregation with map-side combining then shuffles at most one
     row per (user, genre) and task.
     """
-    mg = movie_genres(links, movies, genre_rows).select("movieId", "genre_id").distinct()
-    joined = ratings.select("userId", "movieId", "rating").join(mg, "movieId")
+    joined = ratings.select("userId", "movieId", "rating").join(reached_from(links, film_genres(movies)), "movieId")
     sums = joined.groupBy("userId", "genre_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("rated"),
         F.sum("rating").alias("rating_sum"))
@@ -106,24 +111,20 @@ def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies: DataFrame,
                        _mean_from_parts(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"))
 
 
-def collection_rating_summary(collection_rows: DataFrame, movies: DataFrame, links: DataFrame,
-                              ratings: DataFrame) -> DataFrame:
+def collection_rating_summary(members: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per collection: catalogue movies, rated movies, ratings and their rounded mean.
 
+    ``members`` has the catalogue ``id`` and ``collection_id`` of each catalogue row.
     A rating reaches a collection through its movieId, the id map and the
     catalogue id; each (collection, movieId) is counted once, so a rating
     counts once per collection even through repeated catalogue rows.
     """
-    members = (collection_rows.where(F.col("collection_id").isNotNull()).select("collection_id", "movie_id")
-               .distinct().join(movies.select("movie_id", "id"), "movie_id"))
-    per_movie = per_movie_ratings(ratings)
+    members = members.where(F.col("collection_id").isNotNull()).select("id", "collection_id")
     rated_ids = rated_catalogue_ids(ratings, links)
     movie_counts = (members.join(rated_ids, F.col("id") == F.col("rated_id"), "left")
                     .groupBy("collection_id").agg(F.count(F.lit(1)).alias("movies"),
                                                   F.count("rated_id").alias("rated_movies")))
-    reach = (members.where(F.col("id").isNotNull())
-             .join(links.where(F.col("tmdbId").isNotNull()), F.col("id") == F.col("tmdbId"))
-             .select("collection_id", "movieId").distinct().join(per_movie, "movieId"))
+    reach = reached_from(links, members).join(per_movie_ratings(ratings), "movieId")
     sums = reach.groupBy("collection_id").agg(F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"),
                                               F.sum("rating_sum").alias("rating_sum"))
     out = movie_counts.join(sums, "collection_id", "left")
@@ -166,12 +167,8 @@ def rating_age_profile(times: DataFrame, links: DataFrame, movies: DataFrame) ->
                 .groupBy("movieId", F.year("rating_date").alias("rating_year"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated"),
                      F.sum("rating").alias("rating_sum")))
-    decades = (link_movies(links, movies.select("movie_id", "id", "title", "release_date"))
-               .where(F.col("movie_id").isNotNull())
-               .join(movies.select("movie_id", (F.floor(F.year("release_date") / 10) * 10).cast("int")
-                                   .alias("decade")), "movie_id")
-               .select("movieId", "decade").distinct())
-    joined = per_year.join(decades, "movieId")
+    decades = movies.select("id", (F.floor(F.year("release_date") / 10) * 10).cast("int").alias("decade"))
+    joined = per_year.join(reached_from(links, decades), "movieId")
     sums = joined.groupBy("decade", "rating_year").agg(
         F.sum("rows").alias("ratings"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum"))
     return sums.select("decade", F.col("rating_year").cast("int"), F.col("ratings").cast("bigint"),
@@ -401,17 +398,17 @@ def job_ratings_with_movies(spark: SparkSession, location: str) -> DataFrame:
 
 def job_genre_rating_summary(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return genre_rating_summary(layers.typed_ratings, layers.links, layers.movies, layers.genres)
+    return genre_rating_summary(layers.typed_ratings, layers.links, layers.typed_movies)
 
 
 def job_user_genre_affinity(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return user_genre_affinity(layers.typed_ratings, layers.links, layers.movies, layers.genres)
+    return user_genre_affinity(layers.typed_ratings, layers.links, layers.typed_movies)
 
 
 def job_collection_rating_summary(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return collection_rating_summary(layers.collections, layers.movies, layers.links, layers.typed_ratings)
+    return collection_rating_summary(layers.collection_members, layers.links, layers.typed_ratings)
 
 
 def job_keyword_rating_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -421,7 +418,7 @@ def job_keyword_rating_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def job_rating_age_profile(spark: SparkSession, location: str) -> DataFrame:
     layers = Layers(spark, location)
-    return rating_age_profile(layers.rating_times, layers.links, layers.movies)
+    return rating_age_profile(layers.rating_times, layers.links, layers.typed_movies)
 
 
 def job_top_rated_movies(spark: SparkSession, location: str) -> DataFrame:

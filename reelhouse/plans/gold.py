@@ -216,17 +216,17 @@ def dim_person(cast: DataFrame, crew: DataFrame) -> DataFrame:
 COLLECTION_SCHEMA = "struct<`id`: string, `name`: string>"
 
 
-def collection_extracted(keyed_raw_movies: DataFrame) -> DataFrame:
-    """(movie_id, collection_id, collection_name) for catalogue rows that belong to a collection.
+def collection_extracted(raw_movies: DataFrame, key: str = "movie_id") -> DataFrame:
+    """(``key``, collection_id, collection_name) for catalogue rows that belong to a collection.
 
     Silver drops ``belongs_to_collection``; this reads the raw cell (a Python
-    literal dict) of each keyed catalogue row.  Cells that are not such a
+    literal dict) of each catalogue row.  Cells that are not such a
     dict emit nothing.
     """
-    raw = keyed_raw_movies.where(F.col("belongs_to_collection").isNotNull())
+    raw = raw_movies.where(F.col("belongs_to_collection").isNotNull())
     parsed = F.from_json(literal_as_json("belongs_to_collection"), COLLECTION_SCHEMA)
-    rows = raw.select("movie_id", parsed.alias("c")).where(F.col("c").isNotNull() & F.col("c.id").isNotNull())
-    return rows.select("movie_id", int_field("c.id").alias("collection_id"),
+    rows = raw.select(key, parsed.alias("c")).where(F.col("c").isNotNull() & F.col("c.id").isNotNull())
+    return rows.select(key, int_field("c.id").alias("collection_id"),
                        cut("c.name", 200).alias("collection_name"))
 
 

@@ -97,6 +97,12 @@ class Layers:
     def collections(self) -> DataFrame:
         return gold.collection_extracted(self.keyed_catalogue)
 
+    @property
+    def collection_members(self) -> DataFrame:
+        """Collections by the catalogue id of their films, for reports that never read movie_id."""
+        cleaned = self.raw("movie_metadata").withColumn("id", silver.movie_identifier_rules()["id"])
+        return gold.collection_extracted(cleaned, "id")
+
     @cached_property
     def cast(self) -> DataFrame:
         return gold.cast_extracted(self.credits)

@@ -27,6 +27,14 @@ def test_rating_joins_run_without_python(spark, sf001):
         assert "EvalPython" not in _plan(df)
 
 
+def test_rating_summaries_by_film_attribute_number_no_rows(spark, sf001):
+    for job in (analytics.job_genre_rating_summary, analytics.job_user_genre_affinity,
+                analytics.job_collection_rating_summary, analytics.job_rating_age_profile):
+        plan = _plan(job(spark, sf001))
+        assert "Scan ExistingRDD" not in plan and "rangepartitioning" not in plan
+        assert "overview" not in plan
+
+
 def test_list_unnesting_needs_no_shuffle(spark, sf001):
     stored = jobs.silver_movies(spark, sf001)
     plan = _plan(gold.company_extracted(stored))

@@ -252,7 +252,7 @@ def test_collection_summary_matches_brute_force(layers):
         want[cid] = (len(mids), sum(1 for m in mids if movie_ids[m] in rated_ids),
                      sum(per_movie[m] for m in reach), mean)
     got = {r.collection_id: (r.movies, r.rated_movies, r.ratings, r.average_rating)
-           for r in analytics.collection_rating_summary(layers.collections, layers.movies, layers.links,
+           for r in analytics.collection_rating_summary(layers.collection_members, layers.links,
                                                         layers.typed_ratings).collect()}
     assert got == want
 
