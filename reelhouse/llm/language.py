@@ -104,7 +104,7 @@ def identify_language(docs: DataFrame, text: str, model: LanguageModel, keep: li
     has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probability))
-    slice_chars = 1 << 20
+    slice_chars = 1 << 18
 
     def compute(texts: pa.Array) -> dict:
         languages, table = shared.value

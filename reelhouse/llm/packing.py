@@ -15,6 +15,7 @@ to place every piece.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 
@@ -30,8 +31,8 @@ from reelhouse.llm.arrow import bound_batches, free_name, ranges, slices, sums,
 from reelhouse.operators.keys import with_sequence_key
 from reelhouse.session import checkpoint_dir
 
-SLICE_BYTES = 1 << 22
-KNOWN_WORDS = 700_000  # tokenised words a worker remembers; it starts over beyond that
+SLICE_BYTES = 1 << 21
+KNOWN_WORDS = 300_000  # tokenised words a worker remembers; it starts over beyond that
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 #: White space in which a token may reach across a space: such texts are tokenised whole.
 _JOINED = f"{_SPACE} (?:{_SPACE}|$)"
@@ -48,6 +49,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,13 +67,17 @@ class WordTokenizer:
         return [np.array(e.ids, np.uint32).tobytes() for at in range(0, len(texts), 10_000)
                 for e in self.tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False)]
 
-    def _ids(self, words: list[str]) -> list[bytes]:
+    def _ids(self, words: list[str], counts: np.ndarray) -> list[bytes]:
+        """Token ids of each word; those that occur more than once are remembered."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        known = self.known
-        known.update(zip(new, self._encode(new)))
-        return [known[w] for w in words]
+        ids = [self.known.get(w) for w in words]
+        new = [i for i, found in enumerate(ids) if found is None]
+        for i, made in zip(new, self._encode([words[i] for i in new])):
+            ids[i] = made
+            if counts[i] > 1:
+                self.known[words[i]] = made
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts (none null), end to end, and where each text starts."""
@@ -80,7 +86,7 @@ class WordTokenizer:
         places, coded = split.offsets.to_numpy().astype(np.int64), pc.dictionary_encode(split.flatten())
         places -= places[0]
         code = coded.indices.to_numpy().astype(np.int64)
-        words = self._ids([" " + w for w in coded.dictionary.to_pylist()])
+        words = self._ids([" " + w for w in coded.dictionary.to_pylist()], np.bincount(code, minlength=len(coded.dictionary)))
         heads = pc.if_else(whole, texts, split.flatten().take(pa.array(places[:-1]))).to_pylist()
         code[places[:-1]] = len(words) + np.arange(len(heads))
         words += self._encode(heads)
