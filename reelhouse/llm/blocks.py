@@ -14,9 +14,10 @@ VOID = frozenset("area base col embed hr param source track".split())
 #: Elements that end when another of their kind begins.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
