@@ -21,7 +21,7 @@ from reelhouse.llm.arrow import code_points, ranges
 from reelhouse.operators.keys import key_partitions
 
 GRAM = 16  # a power of two
-WINDOW = 128  # a power of two
+WINDOW = 16  # a power of two
 BUCKET_BYTES = 16 << 20
 SLICE_CHARS = 1 << 18
 _LAST = np.uint64(0xFFFFFFFF)
