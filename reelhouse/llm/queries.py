@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.fill_middle import fill_in_middle, original_text
 from reelhouse.llm.html_text import extract_main_text, fit_block_labeller
 from reelhouse.llm.language import fit_language_model, identify_language
 from reelhouse.llm.mixing import mix_sources
@@ -21,9 +22,17 @@ from reelhouse.llm.quality_rules import fit_cutoffs, passes
 from reelhouse.llm.secrets import find_secrets, span_list
 from reelhouse.llm.simhash import fingerprints, hex_fingerprint, near_duplicate_groups
 from reelhouse.llm.statistics import text_statistics
+from reelhouse.llm.url_rules import judge_urls, rule_list
 from reelhouse.llm.winnowing import fingerprint_edits
 
 SEQUENCE_TOKENS = 1024
+URL_RULES = [  # verdict, host and start of the path
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -114,3 +123,16 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, location, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, "html", fit_block_labeller(pages, "page_id", "html"), keep=["page_id", "url"])
+
+
+def middles_last(spark: SparkSession, location: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, as digests of the new and the restored text."""
+    made = fill_in_middle(table(spark, location, "documents"), "doc_id", "text", keep=["doc_id"])
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule; URLs outside the list are."""
+    pages = table(spark, location, "pages").select("page_id", "url")
+    return judge_urls(pages, "url", rule_list(spark, URL_RULES)).drop("url")
