@@ -19,7 +19,7 @@ from reelhouse.plans.layers import Layers
 from reelhouse.plans.warehouse import GOLD_OBJECTS, SILVER_SOURCES, Warehouse, land_bronze_table, table_sources_in
 from reelhouse.session import warehouse_dir
 from reelhouse.sources.schemas import SILVER_MOVIE_WIDTHS
-from reelhouse.sources.sinks import new_version, store
+from reelhouse.sources.sinks import new_folder, store
 
 # ---------------------------------------------------------------- silver
 
@@ -211,7 +211,7 @@ def fact_collection(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _fresh_root(spark: SparkSession, label: str) -> str:
-    return os.path.join(warehouse_dir(spark), f"{label}-{new_version()}")
+    return os.path.join(warehouse_dir(spark), f"{label}-{new_folder()}")
 
 
 def bronze_keywords(spark: SparkSession, location: str) -> DataFrame:
@@ -252,5 +252,5 @@ def publish_durable_gold(spark: SparkSession, location: str) -> DataFrame:
     wh.load_silver()
     Warehouse(spark, root).publish_gold()
     later = Warehouse(spark.newSession(), root)
-    return spark.createDataFrame([(name, later.gold.read(name).count()) for name in GOLD_OBJECTS],
+    return spark.createDataFrame([(name, later.read_gold(name).count()) for name in GOLD_OBJECTS],
                                  "object_name string, row_count bigint")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.plans import gold, silver
 from reelhouse.sources.tables import SourceTables
@@ -40,7 +39,7 @@ class Layers:
     @property
     def typed_movies(self) -> DataFrame:
         """Silver movies with a NULL movie_id, for reports that never read the key: no sort, and pruned columns."""
-        return silver.clean_keyed_movies(self.raw("movie_metadata").withColumn("movie_id", F.lit(None).cast("bigint")))
+        return silver.typed_movies(self.raw("movie_metadata"))
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -83,6 +83,11 @@ def clean_keyed_movies(keyed: DataFrame) -> DataFrame:
     return keyed.select(*cols)
 
 
+def typed_movies(bronze_movies: DataFrame) -> DataFrame:
+    """Silver movies with a NULL movie_id, where the key is not read: no sort, and pruned columns."""
+    return clean_keyed_movies(bronze_movies.withColumn("movie_id", F.lit(None).cast("bigint")))
+
+
 def silver_movies(bronze_movies: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Typed catalogue: key ``movie_id``, 23 cleaned columns and ``status_groups``."""
     return clean_keyed_movies(with_movie_id(bronze_movies, num_partitions))

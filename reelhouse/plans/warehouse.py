@@ -5,7 +5,7 @@ Layout under one root folder (see ``sources.sinks``)::
     <root>/bronze/<version>/<table>    seven raw sources, unchanged
     <root>/silver/<version>/<table>    movies, ratings, links, credits, keywords
     <root>/gold/<version>/<object>     sixteen dimensions, facts and extractions
-    <root>/<layer>/_published/<version>
+    <root>/<layer>/_published/<number>
 
 Every load writes a complete new version and publishes it with one atomic
 marker only after all of its tables are written and checked, so a stop or
@@ -13,6 +13,12 @@ failure at any point leaves the previous version of every layer readable
 and a rerun produces the same tables.  Gold is stored like the other layers,
 so any session can read it, and is published again whenever silver is
 reloaded; the publishing session also gets a temporary view per object.
+``dim_movies`` and ``fact_ratings`` only rename and convert silver columns, so
+they are not stored twice: a gold version names the silver version that it
+was made from, and these two are read from there.
+
+A gold version and its silver version make up a *load*.  Loads are numbered
+in order of publishing; ``roll_back`` makes an earlier one current again.
 """
 
 from __future__ import annotations
@@ -22,12 +28,13 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
 from reelhouse.sources.csv import read_delimited
 from reelhouse.sources.schemas import BRONZE_DDL, SILVER_MOVIE_WIDTHS
-from reelhouse.sources.sinks import LayerStore, new_version
+from reelhouse.sources.sinks import LayerStore
 from reelhouse.sources.tables import copy_table, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -39,6 +46,9 @@ GOLD_OBJECTS = ("dim_movies", "dim_user", "fact_ratings", "fact_movie", "vw_genr
                 "fact_genre", "vw_company_extracted", "dim_prod_company", "fact_prod_company",
                 "vw_country_extracted", "dim_country", "fact_country", "vw_language_extracted",
                 "dim_language", "fact_language")
+# Gold objects that are read from a silver table instead of being stored.
+GOLD_DEFINITIONS = {"dim_movies": ("movies", gold.dim_movies), "fact_ratings": ("ratings", gold.fact_ratings)}
+SILVER_SOURCE = "silver_source"  # the table of a gold version that names its silver version
 
 
 @dataclass
@@ -70,6 +80,7 @@ class Warehouse:
         self.silver = LayerStore(spark, root, "silver")
         self.gold = LayerStore(spark, root, "gold")
         self.steps: list[LoadStep] = []
+        self._sources: dict[str, str] = {}  # silver versions by the gold version made from them
 
     # ------------------------------------------------------------ load log
 
@@ -94,7 +105,7 @@ class Warehouse:
         from reelhouse.sources.schemas import SILVER_DDL, schema_of
         ddl = BRONZE_DDL if layer == "bronze" else SILVER_DDL
         store = self.bronze if layer == "bronze" else self.silver
-        version = new_version()
+        version = store.begin()
         for table, cols in ddl.items():
             store.write(version, table, self.spark.createDataFrame([], schema_of(cols)))
         store.publish(version)
@@ -126,7 +137,7 @@ class Warehouse:
         table_sources = dict(table_sources or {})
         if unknown := sorted({*csv_sources, *table_sources} - set(BRONZE_TABLES)):
             raise ValueError(f"unknown sources {unknown}; known are {list(BRONZE_TABLES)}")
-        version = new_version()
+        version = self.bronze.begin()
         steps = []
         for name in BRONZE_TABLES:
             if name in csv_sources:
@@ -145,31 +156,28 @@ class Warehouse:
 
     # ------------------------------------------------------------ silver
 
-    def build_silver(self) -> dict[str, DataFrame]:
-        """The five silver tables over the current bronze version (keys computed)."""
-        b = {t: self.bronze.read(t) for t in ("movie_metadata", "ratings", "links", "credits", "keywords")}
-        return {
-            "movies": silver.silver_movies(b["movie_metadata"], self.num_partitions),
-            "ratings": silver.silver_ratings(b["ratings"], self.num_partitions),
-            "links": silver.silver_links(b["links"]),
-            "credits": silver.silver_credits(b["credits"]),
-            "keywords": silver.silver_keywords(b["keywords"]),
-        }
-
     def load_silver(self) -> DataFrame:
         """Rebuild silver as a new version, publishing it only when every check passes.
 
-        Checks, in order: unique non-NULL movies.movie_id, unique non-NULL
-        links.movieId, and declared text widths of movies.  The first failure
-        raises ``CheckFailed`` naming it, and nothing is published.
+        Checks: unique non-NULL links.movieId, declared text widths of movies, and
+        unique non-NULL movies.movie_id.  The first two need no keys, so they run
+        before any row is numbered.  The first failure raises ``CheckFailed``
+        naming it, and nothing is published.
         """
-        tables = self.build_silver()
-        checks.require_no_rows(checks.key_violations(tables["movies"], "movie_id", "movies"),
-                               "movies key check")
-        checks.require_no_rows(checks.key_violations(tables["links"], "movieId", "links"),
-                               "links key check")
-        checks.require_widths(tables["movies"], SILVER_MOVIE_WIDTHS)
-        version = new_version()
+        version = self.silver.begin()
+        bronze = {t: self.bronze.read(t) for t in SILVER_SOURCES}
+        links = silver.silver_links(bronze["links"])
+        checks.require_no_rows(checks.key_violations(links, "movieId", "links"), "links key check")
+        checks.require_widths(silver.typed_movies(bronze["movie_metadata"]), SILVER_MOVIE_WIDTHS)
+        movies = silver.silver_movies(bronze["movie_metadata"], self.num_partitions)
+        checks.require_no_rows(checks.key_violations(movies, "movie_id", "movies"), "movies key check")
+        tables = {
+            "movies": movies,
+            "ratings": silver.silver_ratings(bronze["ratings"], self.num_partitions),
+            "links": links,
+            "credits": silver.silver_credits(bronze["credits"]),
+            "keywords": silver.silver_keywords(bronze["keywords"]),
+        }
         steps = [self._write_counted(self.silver, version, t, tables[t], "silver") for t in SILVER_TABLES]
         self.silver.publish(version)
         self._log(version, steps)
@@ -182,10 +190,10 @@ class Warehouse:
     def view_name(self, obj: str) -> str:
         return f"{self.name}_{obj}" if self.name else obj
 
-    def gold_frames(self) -> dict[str, DataFrame]:
-        """The sixteen gold objects over the current silver version."""
-        movies = self.silver.read("movies")
-        facts = gold.fact_ratings(self.silver.read("ratings"))
+    def gold_frames(self, silver_version: str | None = None) -> dict[str, DataFrame]:
+        """The sixteen gold objects over a silver version, by default the current one."""
+        movies = self.silver.read("movies", silver_version)
+        facts = gold.fact_ratings(self.silver.read("ratings", silver_version))
         genres = gold.genre_extracted(movies)
         companies = gold.company_extracted(movies)
         countries = gold.country_extracted(movies)
@@ -210,29 +218,86 @@ class Warehouse:
         }
 
     def publish_gold(self) -> DataFrame:
-        """Store the sixteen gold objects over the current silver and report (object_name, row_count).
+        """Store the gold objects over the current silver and report (object_name, row_count).
 
         Nothing becomes visible before all are written.  While they are, the
         four list extractions are cached, so each list column is parsed once;
         they are catalogue-sized, and a lost block is recomputed from silver.
         """
-        frames = self.gold_frames()
+        version = self.gold.begin()
+        source = self.silver.current_version()
+        frames = self.gold_frames(source)
         extractions = [frames[k] for k in ("vw_genre_extracted", "vw_company_extracted",
                                            "vw_country_extracted", "vw_language_extracted")]
         for frame in extractions:
             frame.persist()
-        version = new_version()
         try:
-            steps = [self._write_counted(self.gold, version, obj, frames[obj], "gold") for obj in GOLD_OBJECTS]
+            steps = [self._counted_definition(obj, source) if obj in GOLD_DEFINITIONS
+                     else self._write_counted(self.gold, version, obj, frames[obj], "gold") for obj in GOLD_OBJECTS]
         finally:
             for frame in extractions:
                 frame.unpersist()
+        self.gold.write(version, SILVER_SOURCE, self.spark.range(1).select(F.lit(source).alias("silver_version")))
         self.gold.publish(version)
-        for obj in GOLD_OBJECTS:
-            self.gold.read(obj, version).createOrReplaceTempView(self.view_name(obj))
+        self._sources[version] = source
+        self._create_views()
         self._log(version, steps)
         return _report(self.spark, steps, "object_name")
 
+    def _counted_definition(self, obj: str, source: str) -> LoadStep:
+        """The step of an object that is read from silver: its rows are those of the silver table."""
+        start = time.monotonic()
+        rows = self.silver.read(GOLD_DEFINITIONS[obj][0], source).count()
+        step = LoadStep("gold", obj, int(rows), time.monotonic() - start)
+        self.steps.append(step)
+        return step
+
+    def _create_views(self) -> None:
+        for obj in GOLD_OBJECTS:
+            self.read_gold(obj).createOrReplaceTempView(self.view_name(obj))
+
+    # ------------------------------------------------------------ loads
+
+    def loads(self) -> list[int]:
+        """Numbers of all loads that readers could get so far, the current one last."""
+        return list(self.gold.numbered())
+
+    def _load(self, number: int | None) -> tuple[str, str]:
+        """Gold and silver version of a load, by default the current one."""
+        known = self.gold.numbered()
+        if not known or (number is not None and number not in known):
+            raise LookupError(f"{self.root} has no load {number}; it has {list(known)}")
+        version = known[number or max(known)]
+        if version not in self._sources:
+            self._sources[version] = self.gold.read(SILVER_SOURCE, version).first()[0]
+        return version, self._sources[version]
+
+    def read_gold(self, obj: str, load: int | None = None) -> DataFrame:
+        """A gold object of the current or a given load; any session can read it."""
+        version, source = self._load(load)
+        if obj in GOLD_DEFINITIONS:
+            table, definition = GOLD_DEFINITIONS[obj]
+            return definition(self.silver.read(table, source))
+        return self.gold.read(obj, version)
+
+    def read_silver(self, table: str, load: int | None = None) -> DataFrame:
+        """The silver table that the gold objects of a load were made from."""
+        return self.silver.read(table, self._load(load)[1])
+
+    def roll_back(self, load: int) -> int:
+        """Make the silver and gold of an earlier load current again; returns the number of this new load.
+
+        Readers of loads switch with one marker, so they get all of it or none;
+        later gold is made from the silver tables brought back.  An unknown load
+        raises ``LookupError`` and changes nothing.
+        """
+        version, source = self._load(load)
+        self.gold.restore(version)
+        if self.silver.current_version() != source:
+            self.silver.restore(source)
+        self._create_views()
+        return self.loads()[-1]
+
     # ------------------------------------------------------------ all layers
 
     def refresh(self, csv_sources: dict[str, str] | None = None,

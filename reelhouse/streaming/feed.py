@@ -14,7 +14,8 @@ associative and idempotent, so
 * a stream that stops and resumes from its checkpoint ends in the same table.
 
 A batch appends its deciding rows as one change set; now and then the change
-sets are merged into a new snapshot.
+sets are merged into a new snapshot.  A summary per movie can be kept beside
+them: a batch then also stores the new figures of the movies it touches.
 
 The streams keep their state in these tables through ``foreachBatch`` rather
 than in watermarked operator state: the current ratings must stay exact for
@@ -27,13 +28,14 @@ scales with the cluster's storage rather than executor memory.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_to_timestamp
 from reelhouse.sources.schemas import RATING_FEED_DDL
-from reelhouse.sources.sinks import LayerStore, new_version
+from reelhouse.sources.sinks import LayerStore
 
 SNAPSHOT_SOURCE = 0
 FEED_SOURCE = 1
@@ -112,41 +114,78 @@ class RatingState:
         self.compact_after = compact_after
         self.store = LayerStore(spark, root, "current_ratings")
 
-    def _publish(self, table: str, rows: DataFrame) -> None:
-        version = new_version()
-        self.store.write(version, table, rows)
-        self.store.publish(version)
+    def _snapshot(self) -> str | None:
+        return next(reversed(self.store.versions("snapshot")), None)
 
     def _change_sets(self) -> list[str]:
-        snapshot = max(self.store.versions("snapshot"), default=None)
+        """Versions of the change sets after the snapshot, oldest first."""
+        snapshot = self._snapshot()
         if snapshot is None:
             raise RuntimeError(f"no current ratings under {self.root}; initialise them first")
         return [v for v in self.store.versions("changes") if v > snapshot]
 
+    def _summarised(self) -> bool:
+        return self._snapshot() in self.store.versions("summary")
+
     def initialised(self) -> bool:
-        return bool(self.store.versions("snapshot"))
+        return self._snapshot() is not None
 
-    def initialise(self, ratings: DataFrame) -> None:
-        """Start from the snapshot of typed silver ratings (replaces any earlier state here)."""
-        self._publish("snapshot", snapshot_rows(ratings))
+    def initialise(self, ratings: DataFrame, with_summary: bool = False) -> None:
+        """Start from the snapshot of typed silver ratings (replaces any earlier state here).
+
+        ``with_summary`` also stores the summary per movie, and keeps it current from then on.
+        """
+        version = self.store.begin()
+        self.store.write(version, "snapshot", snapshot_rows(ratings))
+        if with_summary:
+            self.store.write(version, "summary", movie_summary(self.store.read("snapshot", version)))
+        self.store.publish(version)
+
+    def _parts(self) -> list[DataFrame]:
+        """The snapshot and the change sets after it."""
+        return [self.store.read("snapshot", self._snapshot()), *[self.store.read("changes", v) for v in self._change_sets()]]
 
     def state(self) -> DataFrame:
-        changes = [self.store.read("changes", v) for v in self._change_sets()]
-        return merge_rows(self.store.read("snapshot"), *changes) if changes else self.store.read("snapshot")
+        parts = self._parts()
+        return merge_rows(*parts) if len(parts) > 1 else parts[0]
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge a batch of feed events."""
-        before = self._change_sets()
-        self._publish("changes", feed_rows(feed))
-        if len(before) + 1 >= self.compact_after:
-            self._publish("snapshot", self.state())
+        """Merge a batch of feed events, and renew the summary of the movies in it."""
+        version = self.store.begin()
+        parts = self._parts()
+        self.store.write(version, "changes", feed_rows(feed))
+        if self._summarised():
+            changes = self.store.read("changes", version)
+            touched = changes.select("movieId").distinct()
+            merged = merge_rows(*[part.join(touched, "movieId", "left_semi") for part in (*parts, changes)])
+            renewed = touched.join(movie_summary(merged), "movieId", "left").fillna(0, ["total_rating"])
+            self.store.write(version, "summary", renewed)
+        self.store.publish(version)
+        if len(parts) >= self.compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge the change sets into a new snapshot, and their summaries into one."""
+        version = self.store.begin()
+        self.store.write(version, "snapshot", self.state())
+        if self._summarised():
+            self.store.write(version, "summary", self.summary())
+        self.store.publish(version)
 
     def current(self) -> DataFrame:
         return current_ratings(self.state())
 
     def summary(self) -> DataFrame:
-        """Per movie with ratings left: pairs, mean rating, first and last time."""
-        return movie_summary(self.state())
+        """Per movie with ratings left: pairs, mean rating, first and last time.
+
+        Read from the stored figures where they are kept: of each movie the latest.
+        """
+        if not self._summarised():
+            return movie_summary(self.state())
+        stored = [self.store.read("summary", v).withColumn("version", F.lit(v)) for v in (self._snapshot(), *self._change_sets())]
+        figures = ["total_rating", "average_rating", "earliest_rating", "latest_rating"]
+        latest = reduce(DataFrame.unionByName, stored).groupBy("movieId").agg(F.max(F.struct("version", *figures)).alias("s"))
+        return latest.select("movieId", *[f"s.{f}" for f in figures]).where(F.col("total_rating") > 0)
 
 
 # ---------------------------------------------------------------- streaming

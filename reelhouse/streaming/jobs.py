@@ -15,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.plans.layers import Layers
 from reelhouse.session import checkpoint_dir, warehouse_dir
 from reelhouse.sources.schemas import RATING_FEED_DDL
-from reelhouse.sources.sinks import new_version
+from reelhouse.sources.sinks import new_folder
 from reelhouse.streaming.feed import DailyCounts, EventStore, FeedStream, RatingState
 
 
 def _root(spark: SparkSession, label: str) -> str:
     checkpoint_dir(spark)
-    return os.path.join(warehouse_dir(spark), f"{label}-{new_version()}")
+    return os.path.join(warehouse_dir(spark), f"{label}-{new_folder()}")
 
 
-def _state(spark: SparkSession, location: str, label: str, root: str | None = None) -> RatingState:
+def _state(spark: SparkSession, location: str, label: str, root: str | None = None, with_summary: bool = False) -> RatingState:
     state = RatingState(spark, root or _root(spark, label))
     if not state.initialised():
-        state.initialise(Layers(spark, location).typed_ratings)
+        state.initialise(Layers(spark, location).typed_ratings, with_summary)
     return state
 
 
@@ -51,8 +51,8 @@ def incremental_ratings_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_fact_movie(spark: SparkSession, location: str) -> DataFrame:
-    """The per-movie summary kept current while the feed is merged."""
-    state = _state(spark, location, "current_ratings")
+    """The stored per-movie summary after merging the feed; only the movies in the feed were summarised anew."""
+    state = _state(spark, location, "current_ratings", with_summary=True)
     state.apply(Layers(spark, location).sources.rating_feed())
     return state.summary()
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelhouse.plans.layers import Layers
 from reelhouse.sources.schemas import RATING_FEED_DDL
-from reelhouse.streaming.feed import DailyCounts, EventStore, FeedStream, RatingState, movie_summary
+from reelhouse.streaming.feed import DailyCounts, EventStore, FeedStream, RatingState
 
 
 def _folder() -> str:
@@ -45,13 +48,53 @@ def test_replay_and_order_do_not_change_the_result(spark, sf001):
     shuffled.initialise(layers.typed_ratings)
     for batch in (late, early, feed):
         shuffled.apply(batch)
-        # after every batch the stored summary equals a full recomputation over the state
-        full = movie_summary(shuffled.state())
-        assert _rows(shuffled.summary()) == _rows(full)
     assert _rows(shuffled.current()) == _rows(whole.current())
     assert _rows(shuffled.summary()) == _rows(whole.summary())
 
 
+def _summary_of(ratings: list, events: list) -> dict:
+    """The summary per movie after these events, worked out row by row."""
+    pairs, best = {}, {}
+    for user, movie, rating, seconds in ratings:
+        key = (seconds is not None, seconds, rating is not None, rating)
+        if (user, movie) not in best or key > best[user, movie]:
+            best[user, movie] = key
+            pairs[user, movie] = (rating, None if seconds is None else datetime(1970, 1, 1) + timedelta(seconds=seconds))
+    for event, user, movie, when, rating, op in sorted(events, key=lambda e: (e[3], e[0])):
+        pairs.pop((user, movie), None)
+        if op == "upsert":
+            pairs[user, movie] = (rating, when)
+    out = {}
+    for movie in {m for _, m in pairs}:
+        rows = [row for (_, m), row in pairs.items() if m == movie]
+        known, times = [r for r, _ in rows if r is not None], [t for _, t in rows if t is not None]
+        mean = Decimal(sum(known)) / len(known) if known else None
+        out[movie] = (len(rows), None if mean is None else float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)),
+                      min(times, default=None), max(times, default=None))
+    return out
+
+
+def test_stored_summary_is_renewed_for_the_movies_of_each_batch(spark):
+    rng = random.Random(8)
+    ratings = [(rng.randrange(30), rng.randrange(9), rng.choice((None, 1.0, 3.5, 5.0)), rng.choice((None, rng.randrange(10**9)))) for _ in range(300)]
+    start = datetime(2018, 10, 1)
+    events = []
+    for n in range(200):
+        op = rng.choice(("upsert", "upsert", "delete"))
+        events.append((n, rng.randrange(30), rng.randrange(4), start + timedelta(seconds=rng.randrange(90)), rng.choice((0.5, 4.0)) if op == "upsert" else None, op))
+    events += [(1000 + u, u, 8, start, None, "delete") for u in range(30)]  # one movie loses all its ratings
+    rng.shuffle(events)
+    state = RatingState(spark, _folder(), compact_after=3)
+    state.initialise(spark.createDataFrame(ratings, "userId long, movieId long, rating double, timestamp long"), with_summary=True)
+    ddl = "event_id long, userId long, movieId long, rated_at timestamp_ntz, rating double, op string"
+    for start_at, done in ((0, 60), (50, 130), (120, 230)):  # batches overlap: some events are delivered twice
+        before = set(state.store.versions("summary"))
+        state.apply(spark.createDataFrame(events[start_at:done], ddl))
+        assert {r[0]: r[1:] for r in _rows(state.summary())} == _summary_of(ratings, events[:done])
+        batch = [v for v in state.store.versions("changes") if v not in before][0]
+        assert {r.movieId for r in state.store.read("summary", batch).collect()} == {e[2] for e in events[start_at:done]}
+
+
 def test_stream_restart_matches_an_uninterrupted_run(spark, sf001):
     layers = Layers(spark, sf001)
     feed = layers.sources.rating_feed()

@@ -12,6 +12,7 @@ from reelhouse.operators.checks import CheckFailed
 from reelhouse.plans.warehouse import GOLD_OBJECTS, Warehouse, table_sources_in
 from reelhouse.sources.csv import read_delimited
 from reelhouse.sources.schemas import BRONZE_DDL, MOVIE_METADATA_COLUMNS
+from reelhouse.sources.sinks import LayerStore, PublishConflict
 
 
 def _folder() -> str:
@@ -151,7 +152,7 @@ def test_other_sessions_read_gold_after_a_reload(spark):
     more = _csv(folder, "later", "userId,movieId,rating,timestamp\n9,9,1.0,5\n")
     Warehouse(spark, root).load_bronze({"ratings": more})
     Warehouse(spark, root).load_silver()
-    assert [r.movieId for r in Warehouse(spark.newSession(), root).gold.read("fact_movie").collect()] == [9]
+    assert [r.movieId for r in Warehouse(spark.newSession(), root).read_gold("fact_movie").collect()] == [9]
 
 
 def test_load_log_records_rows_and_seconds(spark):
@@ -163,3 +164,66 @@ def test_load_log_records_rows_and_seconds(spark):
     assert logged[("bronze", "ratings")][0] == 4 and logged[("silver", "movies")][0] == 3
     assert len(logged) == 2 + 3 + 5 + len(GOLD_OBJECTS)
     assert all(sec >= 0 for _, sec in logged.values())
+
+
+def test_order_of_versions_does_not_follow_the_clock(spark, monkeypatch):
+    store = LayerStore(spark, _folder(), "numbers")
+    for n in range(12):
+        monkeypatch.setattr("time.time_ns", lambda: 10**18 - n)
+        monkeypatch.setattr("time.time", lambda: 10**9 - n)
+        version = store.begin()
+        store.write(version, "data", spark.range(n))
+        store.publish(version)
+        assert LayerStore(spark, store.root, "numbers").read("data").count() == n
+
+
+def test_of_two_loads_at_once_the_second_fails(spark):
+    store = LayerStore(spark, _folder(), "numbers")
+    first, second = store.begin(), store.begin()
+    for version, rows in ((first, 1), (second, 2)):
+        store.write(version, "data", spark.range(rows))
+    store.publish(second)
+    with pytest.raises(PublishConflict):
+        store.publish(first)
+    assert store.read("data").count() == 2 and store.versions() == [second]
+
+
+def test_a_load_that_stopped_while_publishing_is_passed_over(spark):
+    store = LayerStore(spark, _folder(), "numbers")
+    for rows in (1, 2):
+        version = store.begin()
+        store.write(version, "data", spark.range(rows))
+        store.publish(version)
+        open(os.path.join(store.base, "_published", f"{2 * rows:012d}"), "w").close()
+    assert store.read("data").count() == 2 and list(store.numbered()) == [1, 3]
+
+
+def test_earlier_loads_stay_readable_and_can_be_brought_back(spark):
+    folder = _folder()
+    csv, tables = _small_sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(folder, "wh"), name="back")
+    wh.refresh(csv, tables)
+    good = {obj: sorted(map(str, wh.read_gold(obj).collect())) for obj in GOLD_OBJECTS}
+    wh.refresh(dict(csv, ratings=_csv(folder, "bad", "userId,movieId,rating,timestamp\n5,5,1.0,5\n")), tables)
+    assert [r.movieId for r in wh.read_gold("fact_ratings").collect()] == [5]
+    with pytest.raises(LookupError):
+        wh.roll_back(7)
+    assert wh.loads() == [1, 2]
+
+    assert wh.roll_back(1) == 3
+    later = Warehouse(spark.newSession(), wh.root)
+    for load in (None, 1, 3):
+        assert {obj: sorted(map(str, later.read_gold(obj, load).collect())) for obj in GOLD_OBJECTS} == good
+    assert spark.table("back_fact_ratings").count() == later.read_silver("ratings").count() == 4
+    assert later.read_gold("fact_ratings", 2).count() == 1
+    later.publish_gold()  # over the silver tables brought back, not those of the bad delivery
+    assert later.read_gold("fact_ratings").count() == 4
+
+
+def test_ratings_are_stored_once(spark):
+    folder = _folder()
+    csv, tables = _small_sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(folder, "wh"))
+    wh.refresh(csv, tables)
+    stored = os.listdir(os.path.join(wh.gold.base, wh.gold.current_version()))
+    assert "fact_movie" in stored and not {"fact_ratings", "dim_movies"} & set(stored)
