@@ -6,7 +6,7 @@ with the table and shuffle at most one row per distinct key value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,25 @@ def width_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     return row.select(F.inline(per_column))
 
 
+def join_counts(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """One row: fact_rows, unmatched_rows, joined_rows and ambiguous_keys of joining the two on ``key``.
+
+    Worked out from the rows per key on each side, so the join itself never
+    runs and a key that multiplies rows costs nothing.
+    """
+    facts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("facts"))
+    held = dimension.groupBy(key).agg(F.count(F.lit(1)).alias("held"))
+    both = facts.join(held, key, "full")
+
+    def total(x) -> Column:
+        return F.coalesce(F.sum(x), F.lit(0)).cast("bigint")
+
+    return both.agg(total("facts").alias("fact_rows"),
+                    total(F.when(F.col("held").isNull(), F.col("facts"))).alias("unmatched_rows"),
+                    total(F.col("facts") * F.col("held")).alias("joined_rows"),
+                    F.count_if((F.col("held") > 1) & F.col(key).isNotNull()).alias("ambiguous_keys"))
+
+
 def require_no_rows(violations: DataFrame, check: str) -> None:
     """Raise ``CheckFailed`` naming ``check`` when ``violations`` is not empty."""
     found = violations.limit(5).collect()

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import cut, element_schema, int_field, parse_swapped_list, unnest
@@ -80,13 +80,14 @@ def company_extracted(movies: DataFrame) -> DataFrame:
                        cut("name", 200).alias("company_name"))
 
 
-def keep_allowed(df: DataFrame, column: str, values) -> DataFrame:
-    """Rows whose ``column``, ignoring case and trailing spaces, is one of ``values``.
+def is_allowed(text: Column, values) -> Column:
+    """Whether ``text``, ignoring case and trailing spaces, is one of ``values``; NULL never is."""
+    return F.lower(F.rtrim(text)).isin(*[v.lower() for v in values])
 
-    The kept text is not normalised; NULL is never allowed.
-    """
-    wanted = [v.lower() for v in values]
-    return df.where(F.lower(F.rtrim(F.col(column))).isin(*wanted))
+
+def keep_allowed(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column`` is allowed; the kept text is not normalised."""
+    return df.where(is_allowed(F.col(column), values))
 
 
 def genre_extracted(movies: DataFrame, genres: tuple[str, ...] = CURATED_GENRES) -> DataFrame:

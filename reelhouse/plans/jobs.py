@@ -10,13 +10,15 @@ They build silver on the fly; the stored-table flow is in
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import checks
 from reelhouse.plans import gold, silver
 from reelhouse.plans.layers import Layers
-from reelhouse.plans.warehouse import GOLD_OBJECTS, SILVER_SOURCES, Warehouse, land_bronze_table, table_sources_in
+from reelhouse.plans.warehouse import GOLD_OBJECTS, SILVER_SOURCES, SILVER_TABLES, Warehouse, land_bronze_table, table_sources_in
 from reelhouse.session import warehouse_dir
 from reelhouse.sources.schemas import SILVER_MOVIE_WIDTHS
 from reelhouse.sources.sinks import new_folder, store
@@ -254,3 +256,22 @@ def publish_durable_gold(spark: SparkSession, location: str) -> DataFrame:
     later = Warehouse(spark.newSession(), root)
     return spark.createDataFrame([(name, later.read_gold(name).count()) for name in GOLD_OBJECTS],
                                  "object_name string, row_count bigint")
+
+
+def roll_back_load(spark: SparkSession, location: str) -> DataFrame:
+    """Load the warehouse, load a bad delivery over it, and bring the first load back.
+
+    The bad delivery has the small exports in place of the full ones.  Returns
+    the rows of every silver and gold object in each load, and which load
+    readers get now.
+    """
+    wh = Warehouse(spark, _fresh_root(spark, "warehouse"))
+    good = table_sources_in(location)
+    wh.refresh(table_sources=good)
+    wh.refresh(table_sources=good | {"ratings": good["ratings_small"], "links": good["links_small"]})
+    current = wh.roll_back(load=wh.loads()[0])
+    objects = [("silver", name, wh.read_silver) for name in SILVER_TABLES] + [("gold", name, wh.read_gold) for name in GOLD_OBJECTS]
+    counted = [read(name, load).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(load).alias("load_number"), F.lit(layer).alias("layer"), F.lit(name).alias("object_name"), "row_count",
+        F.lit(load == current).alias("is_current")) for load in wh.loads() for layer, name, read in objects]
+    return reduce(DataFrame.unionByName, counted)

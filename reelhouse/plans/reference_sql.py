@@ -470,3 +470,80 @@ SELECT d.decade, CAST(year(f.rating_date) AS INTEGER) AS rating_year, count(*) A
 FROM fact_ratings f JOIN decades d ON d.movieId = f.movieId
 WHERE f.rating_date IS NOT NULL
 GROUP BY 1, 2"""
+
+RATING_HISTORY_SQL = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE) + """,
+changes AS (
+  SELECT userId, movieId, rating, rating_date AS since, 'upsert' AS op, 0 AS source, NULL::BIGINT AS event_id
+  FROM fact_ratings WHERE rating_date IS NOT NULL
+  UNION ALL
+  SELECT userId, movieId, rating, rated_at, op, 1, event_id FROM (SELECT DISTINCT * FROM rating_feed)
+),
+counting AS (
+  SELECT * FROM changes
+  QUALIFY row_number() OVER (PARTITION BY userId, movieId, since
+                             ORDER BY source DESC, event_id DESC NULLS LAST, rating DESC NULLS LAST) = 1
+),
+periods AS (SELECT *, lead(since) OVER (PARTITION BY userId, movieId ORDER BY since) AS valid_to FROM counting)
+SELECT userId, movieId, rating, since AS valid_from, valid_to FROM periods WHERE op = 'upsert'"""
+
+USER_COHORT_RETENTION_SQL = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE) + """,
+dated AS (SELECT userId, date_trunc('month', rating_date)::DATE AS month FROM fact_ratings WHERE rating_date IS NOT NULL),
+cohorts AS (SELECT userId, min(month) AS cohort_month FROM dated GROUP BY userId),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, any_value(cohort_users) AS cohort_users,
+       count(DISTINCT userId) AS active_users, count(DISTINCT userId) / any_value(cohort_users) AS retention
+FROM dated JOIN cohorts USING (userId) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+RESOLVE_MOVIE_LINKS_SQL = _with(SILVER_MOVIES_CTE) + """,
+matches AS (
+  SELECT l.movieId, m.movie_id, m.id IS NOT DISTINCT FROM l.tmdbId AND m.id IS NOT NULL AS tmdb,
+         coalesce(regexp_full_match(substr(m.imdb_id, 3), '[0-9]+') AND TRY_CAST(substr(m.imdb_id, 3) AS BIGINT) = l.imdbId, false) AS imdb
+  FROM links l JOIN silver_movies m
+    ON m.id = l.tmdbId OR (regexp_full_match(substr(m.imdb_id, 3), '[0-9]+') AND TRY_CAST(substr(m.imdb_id, 3) AS BIGINT) = l.imdbId)
+),
+found AS (
+  SELECT movieId, min(movie_id) FILTER (WHERE tmdb AND imdb) AS both_id, min(movie_id) FILTER (WHERE tmdb) AS tmdb_id,
+         min(movie_id) FILTER (WHERE imdb) AS imdb_id
+  FROM matches GROUP BY movieId
+)
+SELECT l.movieId,
+       CASE WHEN both_id IS NOT NULL THEN 'both' WHEN tmdb_id IS NOT NULL AND f.imdb_id IS NOT NULL THEN 'conflict'
+            WHEN tmdb_id IS NOT NULL THEN 'tmdb' WHEN f.imdb_id IS NOT NULL THEN 'imdb' ELSE 'none' END AS matched_by,
+       CASE WHEN both_id IS NOT NULL THEN both_id WHEN tmdb_id IS NULL OR f.imdb_id IS NULL THEN coalesce(tmdb_id, f.imdb_id) END AS movie_id
+FROM links l LEFT JOIN found f ON f.movieId = l.movieId"""
+
+_GOLD_CTES = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE, SILVER_MOVIES_CTE, GENRE_EXTRACTED_CTE, COMPANY_EXTRACTED_CTE,
+                   COUNTRY_EXTRACTED_CTE, LANGUAGE_EXTRACTED_CTE)
+
+
+def _join_check(fact: str, dimension: str, key: str, fact_rows: str, dimension_rows: str) -> str:
+    facts, rows = f"(SELECT {key} AS k FROM {fact_rows})", f"(SELECT {key} AS k FROM {dimension_rows})"
+    return f"""SELECT '{fact}' AS fact_object, '{dimension}' AS dimension_object, '{key}' AS key_column,
+  (SELECT count(*) FROM {facts}) AS fact_rows, (SELECT count(*) FROM {facts} f ANTI JOIN {rows} d ON f.k = d.k) AS unmatched_rows,
+  (SELECT count(*) FROM {facts} f JOIN {rows} d ON f.k = d.k) AS joined_rows,
+  (SELECT count(*) FROM (SELECT k FROM {rows} WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)) AS ambiguous_keys"""
+
+
+STAR_SCHEMA_JOIN_CHECK_SQL = _GOLD_CTES + " " + " UNION ALL ".join(
+    [_join_check("fact_ratings", "dim_user", "userId", "fact_ratings", "(SELECT DISTINCT userId FROM fact_ratings)")]
+    + [_join_check(fact, "dim_movies", "movie_id", f"{extracted}_extracted", "silver_movies")
+       for fact, extracted in (("fact_genre", "genre"), ("fact_prod_company", "company"), ("fact_country", "country"), ("fact_language", "language"))]
+    + [_join_check(f"fact_{name}", f"dim_{name}", key, f"{extracted}_extracted", f"(SELECT DISTINCT {pair} FROM {extracted}_extracted)")
+       for name, extracted, key, pair in (("genre", "genre", "genre_id", "genre_id, genre_name"),
+                                          ("prod_company", "company", "company_id", "company_id, company_name"),
+                                          ("country", "country", "iso_3166_1", "iso_3166_1, name"),
+                                          ("language", "language", "iso_639_1", "iso_639_1, name"))])
+
+MOVIE_DASHBOARD_EXTRACT_SQL = _GOLD_CTES + f""",
+rated AS (
+  SELECT l.tmdbId AS id, count(*) AS ratings, {_rounded_mean("f.rating")} AS average_rating, max(f.rating_date) AS latest_rating
+  FROM fact_ratings f JOIN links l ON l.movieId = f.movieId GROUP BY 1
+),
+named AS (""" + " UNION ALL ".join(
+    f"SELECT movie_id, '{kind}' AS kind, list(DISTINCT {name} ORDER BY {name}) AS names FROM {kind}_extracted WHERE {name} IS NOT NULL GROUP BY 1"
+    for kind, name in (("genre", "genre_name"), ("company", "company_name"), ("country", "name"), ("language", "name"))) + """)
+SELECT m.movie_id, m.id, m.title, m.original_language, CAST(year(m.release_date) AS INTEGER) AS release_year, """ + ", ".join(
+    f"coalesce((SELECT names FROM named n WHERE n.movie_id = m.movie_id AND kind = '{kind}'), []) AS {column}"
+    for kind, column in (("genre", "genres"), ("company", "companies"), ("country", "countries"), ("language", "languages"))) + """,
+       coalesce(r.ratings, 0) AS ratings, r.average_rating, r.latest_rating
+FROM silver_movies m LEFT JOIN rated r ON r.id = m.id"""

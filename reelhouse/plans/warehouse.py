@@ -127,33 +127,39 @@ class Warehouse:
                     table_sources: dict[str, str | DataFrame] | None = None) -> DataFrame:
         """Land raw sources unchanged as a new bronze version.
 
-        ``csv_sources`` maps source names to headed comma-separated exports,
-        ``table_sources`` maps names to Parquet paths, catalogue tables or DataFrames.  Every
-        source is read with its declared schema; a malformed CSV line or an
-        unknown name fails the load before anything is published.  Tables that
-        are not named keep their contents.  Returns (table_name, row_count).
+        ``csv_sources`` maps source names to headed comma-separated exports.
+        ``table_sources`` maps names to DataFrames, Parquet paths, or tables of the
+        catalogue, with or without their database.  Every source is read with its
+        declared schema, columns by name.  An unknown name, a source that is missing or
+        lacks a column, or a malformed CSV line fails the load before anything is
+        published.  Tables that are not named keep their contents.  Returns
+        (table_name, row_count).
         """
         csv_sources = dict(csv_sources or {})
         table_sources = dict(table_sources or {})
         if unknown := sorted({*csv_sources, *table_sources} - set(BRONZE_TABLES)):
             raise ValueError(f"unknown sources {unknown}; known are {list(BRONZE_TABLES)}")
         version = self.bronze.begin()
-        steps = []
-        for name in BRONZE_TABLES:
-            if name in csv_sources:
-                df = read_delimited(self.spark, csv_sources[name], BRONZE_DDL[name])
-            elif name in table_sources:
-                src = table_sources[name]
-                if isinstance(src, str):  # a path, or a table of the session's catalogue
-                    src = self.spark.read.parquet(src) if "/" in src else self.spark.table(src)
-                df = copy_table(src, BRONZE_DDL[name])
-            else:
-                continue
-            steps.append(self._write_counted(self.bronze, version, name, df, "bronze"))
+        frames = {name: self._table_source(name, source) for name, source in table_sources.items()}
+        frames |= {name: read_delimited(self.spark, path, BRONZE_DDL[name]) for name, path in csv_sources.items()}
+        steps = [self._write_counted(self.bronze, version, name, frames[name], "bronze") for name in BRONZE_TABLES if name in frames]
         self.bronze.publish(version)
         self._log(version, steps)
         return _report(self.spark, steps, "table_name")
 
+    def _table_source(self, name: str, source: str | DataFrame) -> DataFrame:
+        """The source of one bronze table in its declared schema."""
+        if isinstance(source, str):
+            if "/" not in source and not self.spark.catalog.tableExists(source):
+                raise LookupError(f"the source of {name}, table {source}, does not exist")
+            frame = self.spark.read.parquet(source) if "/" in source else self.spark.table(source)
+        else:
+            frame = source
+        try:
+            return copy_table(frame, BRONZE_DDL[name])
+        except ValueError as error:
+            raise ValueError(f"{name} cannot be read from {source}: {error}") from error
+
     # ------------------------------------------------------------ silver
 
     def load_silver(self) -> DataFrame:

@@ -28,9 +28,13 @@ def copy_table(source: DataFrame, ddl: str) -> DataFrame:
 
     Columns already of the right type pass through untouched; others are cast,
     so a source with wider or textual types still lands in the declared shape.
+    A source that lacks a column raises ``ValueError`` naming it.
     """
     schema = schema_of(ddl)
     present = dict(source.dtypes)
+    known = {c.lower() for c in source.columns}
+    if missing := [f.name for f in schema.fields if f.name.lower() not in known]:
+        raise ValueError(f"the source lacks the columns {missing}; it has {source.columns}")
     cols = []
     for field in schema.fields:
         col = F.col(f"`{field.name}`")

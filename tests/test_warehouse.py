@@ -227,3 +227,25 @@ def test_ratings_are_stored_once(spark):
     wh.refresh(csv, tables)
     stored = os.listdir(os.path.join(wh.gold.base, wh.gold.current_version()))
     assert "fact_movie" in stored and not {"fact_ratings", "dim_movies"} & set(stored)
+
+
+def test_bronze_lands_tables_of_two_databases(spark):
+    folder = _folder()
+    csv, tables = _small_sources(spark, folder)
+    wh = Warehouse(spark, os.path.join(folder, "wh"))
+    wh.load_bronze(csv, tables)
+    for database in ("films_test", "people_test"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/{database}'")
+    films = spark.createDataFrame([("[]", 7), ("[]", 7)], "keywords string, id bigint")  # columns in another order
+    films.write.mode("overwrite").saveAsTable("films_test.keywords")
+    spark.range(1).write.mode("overwrite").saveAsTable("people_test.credits")
+
+    report = wh.load_bronze(table_sources={"keywords": "films_test.keywords"}).collect()
+    assert [tuple(r) for r in report] == [("keywords", 2)]
+    assert [tuple(r) for r in wh.bronze.read("keywords").collect()] == [(7, "[]")] * 2 and wh.bronze.read("credits").count() == 1
+    before = wh.bronze.versions()
+    for sources, error, named in (({"credits": "people_test.credits"}, ValueError, "cast"), ({"credits": "people_test.none"}, LookupError, "people_test.none"),
+                                  ({"films": "films_test.keywords"}, ValueError, "films")):
+        with pytest.raises(error, match=named):
+            wh.load_bronze(table_sources={"keywords": "films_test.keywords"} | sources)
+    assert wh.bronze.versions() == before
