@@ -25,7 +25,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,7 @@ class LoadStep:
     seconds: float
 
 
+STEPS_AT_ONCE = 4  # tables of a load that are written at the same time
 LOAD_LOG_DDL = "version string, layer string, object_name string, row_count bigint, seconds double"
 
 
@@ -117,11 +121,17 @@ class Warehouse:
         start = time.monotonic()
         path = store.write(version, table, df)
         # The row count comes from the written files' footers, not a second pass over the data.
-        rows = self.spark.read.parquet(path).count()
-        step = LoadStep(layer, table, int(rows), time.monotonic() - start)
-        log.info("%s.%s: %d rows in %.1f s", layer, table, step.rows, step.seconds)
-        self.steps.append(step)
-        return step
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        return LoadStep(layer, table, int(rows), time.monotonic() - start)
+
+    def _run_steps(self, steps: list[Callable[[], LoadStep]]) -> list[LoadStep]:
+        """Run independent steps of a load, some at a time, so that small tables don't leave the cluster idle."""
+        with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+            done = list(pool.map(lambda step: step(), steps))
+        for step in done:
+            log.info("%s.%s: %d rows in %.1f s", step.layer, step.name, step.rows, step.seconds)
+        self.steps += done
+        return done
 
     def load_bronze(self, csv_sources: dict[str, str] | None = None,
                     table_sources: dict[str, str | DataFrame] | None = None) -> DataFrame:
@@ -142,7 +152,8 @@ class Warehouse:
         version = self.bronze.begin()
         frames = {name: self._table_source(name, source) for name, source in table_sources.items()}
         frames |= {name: read_delimited(self.spark, path, BRONZE_DDL[name]) for name, path in csv_sources.items()}
-        steps = [self._write_counted(self.bronze, version, name, frames[name], "bronze") for name in BRONZE_TABLES if name in frames]
+        steps = self._run_steps([partial(self._write_counted, self.bronze, version, name, frames[name], "bronze")
+                                 for name in BRONZE_TABLES if name in frames])
         self.bronze.publish(version)
         self._log(version, steps)
         return _report(self.spark, steps, "table_name")
@@ -184,7 +195,7 @@ class Warehouse:
             "credits": silver.silver_credits(bronze["credits"]),
             "keywords": silver.silver_keywords(bronze["keywords"]),
         }
-        steps = [self._write_counted(self.silver, version, t, tables[t], "silver") for t in SILVER_TABLES]
+        steps = self._run_steps([partial(self._write_counted, self.silver, version, t, tables[t], "silver") for t in SILVER_TABLES])
         self.silver.publish(version)
         self._log(version, steps)
         if self.gold.exists():
@@ -238,8 +249,9 @@ class Warehouse:
         for frame in extractions:
             frame.persist()
         try:
-            steps = [self._counted_definition(obj, source) if obj in GOLD_DEFINITIONS
-                     else self._write_counted(self.gold, version, obj, frames[obj], "gold") for obj in GOLD_OBJECTS]
+            steps = self._run_steps([
+                partial(self._counted_definition, obj, source) if obj in GOLD_DEFINITIONS
+                else partial(self._write_counted, self.gold, version, obj, frames[obj], "gold") for obj in GOLD_OBJECTS])
         finally:
             for frame in extractions:
                 frame.unpersist()
@@ -254,13 +266,13 @@ class Warehouse:
         """The step of an object that is read from silver: its rows are those of the silver table."""
         start = time.monotonic()
         rows = self.silver.read(GOLD_DEFINITIONS[obj][0], source).count()
-        step = LoadStep("gold", obj, int(rows), time.monotonic() - start)
-        self.steps.append(step)
-        return step
+        return LoadStep("gold", obj, int(rows), time.monotonic() - start)
 
     def _create_views(self) -> None:
-        for obj in GOLD_OBJECTS:
-            self.read_gold(obj).createOrReplaceTempView(self.view_name(obj))
+        with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+            frames = list(pool.map(self.read_gold, GOLD_OBJECTS))
+        for obj, frame in zip(GOLD_OBJECTS, frames):
+            frame.createOrReplaceTempView(self.view_name(obj))
 
     # ------------------------------------------------------------ loads
 
