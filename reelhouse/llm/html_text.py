@@ -7,12 +7,14 @@ the whole page whether the block belongs to the article.
 No labels are needed: the network learns from pages whose elements say what
 they hold, such as ``nav`` or ``class="cookie-notice"``.  Training pages are
 varied: blocks of every kind of boilerplate are inserted, article elements
-take other usual names, and now and then the elements are hidden, so that
-words and neighbours must tell.
+take other usual names, and on some pages no element tells anything, so that
+lengths, words and neighbours must.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,9 +34,12 @@ BOILERPLATE = frozenset("""nav header footer aside form menu dialog fieldset
 ARTICLE = (("main",), ("div", ".content"), ("div", ".article"), ("div", ".post"), ("div", ".entry", ".content"),
            ("section", ".story"), ("div", ".main"), ("div", ".article", ".body"), ("div", ".page"))
 
+UNNAMED = 0.25  # share of training pages whose elements don't tell what they hold
 PATH, WORDS, HIDDEN = 512, 64, 16
 INPUTS = PATH + WORDS + 3
 PAGES_AT_ONCE = 256
+BLOCKS_AT_ONCE = 1 << 13  # blocks whose inputs are held at the same time
+STEPS_AT_ONCE = 1 << 15  # blocks, filling included, of pages that are read side by side
 
 _places: dict[tuple, np.ndarray] = {}
 
@@ -84,8 +89,8 @@ class BlockLabeller:
         self.weights = [rng.normal(0, s, size).astype(np.float32) for s, size in
                         2 * [(0.1, (INPUTS, 4 * HIDDEN)), (0.2, (HIDDEN, 4 * HIDDEN))] + [(0.2, (2 * HIDDEN + 1,))]]
 
-    def _direction(self, x: np.ndarray, recurrent: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after every step; steps that are only filling leave the state as it is."""
+    def _direction(self, x: np.ndarray, recurrent: np.ndarray, real: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """States after every step, and for ``learning`` what led to them; filling leaves the state as it is."""
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         states, kept = np.empty((len(x), x.shape[1], HIDDEN), np.float32), []
         for t in range(len(x)):
@@ -94,15 +99,17 @@ class BlockLabeller:
             i, f, o = np.split(gates, 3, axis=1)
             c_next = np.where(real[t], f * c + i * new, c)
             squashed = np.tanh(c_next)
-            kept.append((h, c, i, f, o, new, squashed))
+            if learning:
+                kept.append((h, c, i, f, o, new, squashed))
             h, c = np.where(real[t], o * squashed, h), c_next
             states[t] = h
         return states, kept
 
-    def _forward(self, inputs: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, list]:
-        w1, u1, w2, u2, out = self.weights
-        ahead, kept1 = self._direction(inputs @ w1, u1, real)
-        back, kept2 = self._direction(inputs[::-1] @ w2, u2, real[::-1])
+    def _forward(self, ahead: np.ndarray, back: np.ndarray, real: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """Probabilities from the inputs times the weights of each direction, both in page order."""
+        _, u1, _, u2, out = self.weights
+        ahead, kept1 = self._direction(ahead, u1, real, learning)
+        back, kept2 = self._direction(back[::-1], u2, real[::-1], learning)
         both = np.concatenate([ahead, back[::-1], np.ones((*ahead.shape[:2], 1), np.float32)], axis=2)
         return _sigmoid(both @ out), [both, kept1, kept2]
 
@@ -113,19 +120,27 @@ class BlockLabeller:
         real = np.arange(lengths.max(initial=0))[:, None] < lengths
         return step, np.repeat(np.arange(len(lengths)), lengths), real[:, :, None]
 
-    def label(self, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Probability that each block belongs to the article, for the blocks of pages one after another."""
-        step, page, real = self._steps(lengths)
-        x = np.zeros((*real.shape[:2], INPUTS), np.float32)
-        x[step, page] = inputs
-        return self._forward(x, real)[0][step, page]
+    def label(self, pages: list[list[tuple[tuple, str]]]) -> np.ndarray:
+        """Probability that each block belongs to the article, for the blocks of pages one after another.
+
+        The wide inputs are made and weighed a slice at a time, so a long page takes little more than its text.
+        """
+        flat = [block for page in pages for block in page]
+        step, page, real = self._steps(np.array([len(p) for p in pages]))
+        sides = [np.zeros((*real.shape[:2], 4 * HIDDEN), np.float32) for _ in range(2)]
+        for begin in range(0, len(flat), BLOCKS_AT_ONCE):
+            part = slice(begin, begin + BLOCKS_AT_ONCE)
+            inputs = block_inputs(flat[part])
+            for side, weights in zip(sides, self.weights[0:3:2]):
+                side[step[part], page[part]] = inputs @ weights
+        return self._forward(*sides, real)[0][step, page]
 
     def train(self, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray, memory: list, rate: float) -> None:
         """One step of gradient descent (Adam) on the cross-entropy of one batch of pages."""
         step, page, real = self._steps(lengths)
         x = np.zeros((*real.shape[:2], INPUTS), np.float32)
         x[step, page] = inputs
-        p, (both, kept1, kept2) = self._forward(x, real)
+        p, (both, kept1, kept2) = self._forward(x @ self.weights[0], x @ self.weights[2], real, learning=True)
         error = np.zeros_like(p)
         error[step, page] = (p[step, page] - labels) / len(labels)
         slopes = [None] * 5
@@ -161,6 +176,42 @@ def _is_article(path: tuple) -> bool:
     return not any(name in BOILERPLATE for element in path for name in element)
 
 
+def _plain_wrappers(blocks: list[tuple[tuple, str]]) -> list[tuple[tuple, str]]:
+    """The blocks without telling names on elements around the whole page.
+
+    Some pages stand in one large form, or their body says ``has-sidebar``; that
+    says nothing about a block.  An element is such a wrapper if it holds nearly
+    all text, or half of it and is a form.
+    """
+    held: dict[int, int] = {}
+    for path, text in blocks:
+        for element in path:
+            held[id(element)] = held.get(id(element), 0) + len(text)
+    total = sum(len(text) for _, text in blocks)
+    known: dict[int, tuple] = {}
+
+    def plain(element: tuple) -> tuple:
+        if id(element) not in known:
+            wraps = held[id(element)] >= total * (0.5 if element[0] in ("form", "body", "html") else 0.95)
+            known[id(element)] = (tuple(n for n in element if n not in BOILERPLATE) or ("div",)) if wraps else element
+        return known[id(element)]
+
+    return [(tuple(plain(element) for element in path), text) for path, text in blocks]
+
+
+def _side_by_side(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Pages with blocks in groups of like length, each with a bounded number of steps; a longer page stands alone."""
+    order = np.argsort(lengths, kind="stable")
+    some: list[int] = []
+    for i in order[lengths[order] > 0]:
+        if some and (len(some) == 32 or (len(some) + 1) * lengths[i] > STEPS_AT_ONCE):
+            yield np.array(some)
+            some = []
+        some.append(i)
+    if some:
+        yield np.array(some)
+
+
 def _varied(blocks: list[tuple[tuple, str]], texts: list[str], rng: np.random.Generator) -> list[tuple[tuple, str]]:
     """A training page with other names for its article and inserted boilerplate."""
     name = ARTICLE[rng.integers(len(ARTICLE))]
@@ -179,23 +230,40 @@ def _varied(blocks: list[tuple[tuple, str]], texts: list[str], rng: np.random.Ge
     return out
 
 
+def _unnamed(blocks: list[tuple[tuple, str]], rng: np.random.Generator) -> list[tuple[tuple, str]]:
+    """A training page whose elements say nothing: plain ones, table cells or names never seen before."""
+    others: dict[tuple, tuple] = {}
+
+    def other(element: tuple) -> tuple:
+        if element not in others:
+            told = element[0] in ("article", "main", "section") or any(n in BOILERPLATE or n[0] == "." for n in element)
+            name = (("div",), ("td",), ("div", f".{rng.integers(1 << 30)}"))[rng.integers(3)]
+            others[element] = name if told else element
+        return others[element]
+
+    return [(tuple(other(element) for element in path), text) for path, text in blocks]
+
+
 def fit_block_labeller(pages: DataFrame, key: str, html: str, sample: int = 400, epochs: int = 12, seed: int = 42) -> BlockLabeller:
     """Train on about ``sample`` pages, chosen by a hash of ``key``; null pages teach nothing."""
     known = pages.where(F.col(html).isNotNull())
     share = min(1.0, sample / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 20)) < share * (1 << 20))
-    blocks = [b for b in (page_blocks(r[0]) for r in drawn.select(html).sort(F.xxhash64(html)).collect()) if b]
+    blocks = [b for b in (_plain_wrappers(page_blocks(r[0])) for r in drawn.select(html).sort(F.xxhash64(html)).collect()) if b]
     model, rng = BlockLabeller(seed), np.random.default_rng(seed)
     texts = [text for page in blocks for _, text in page]
     memory = [[np.zeros_like(w) for w in model.weights], [np.zeros_like(w) for w in model.weights], 0]
     for epoch in range(epochs):
         order = rng.permutation(len(blocks))
         for begin in range(0, len(order), 16):
-            batch = [_varied(blocks[i], texts, rng) for i in order[begin:begin + 16]]
+            chosen = [blocks[i] for i in order[begin:begin + 16]]
+            silent = rng.random(len(chosen)) < UNNAMED
+            told = [page if s else _varied(page, texts, rng) for page, s in zip(chosen, silent)]
+            labels = np.array([_is_article(path) for page in told for path, _ in page], np.float32)
+            batch = [_unnamed(page, rng) if s else page for page, s in zip(told, silent)]
             flat = [block for page in batch for block in page]
             inputs = block_inputs(flat)
             inputs[rng.random(len(flat)) < 0.05, :PATH] = 0  # elements hidden
-            labels = np.array([_is_article(path) for path, _ in flat], np.float32)
             model.train(inputs, np.array([len(page) for page in batch]), labels, memory, 0.02 if epoch < epochs // 2 else 0.005)
     return model
 
@@ -210,19 +278,15 @@ def extract_main_text(pages: DataFrame, html: str, model: BlockLabeller, keep: l
     def compute(column: pa.Array) -> dict:
         found: list[str] = []
         for begin in range(0, len(column), PAGES_AT_ONCE):
-            batch = [page_blocks(page.as_py() or "") for page in column[begin:begin + PAGES_AT_ONCE]]
+            batch = [_plain_wrappers(page_blocks(page.as_py() or "")) for page in column[begin:begin + PAGES_AT_ONCE]]
             lengths = np.array([len(page) for page in batch])
             texts = [""] * len(batch)
-            order = np.argsort(lengths, kind="stable")
-            order = order[lengths[order] > 0]
-            for some in np.array_split(order, max(1, len(order) // 32)):  # pages of like length together
-                if len(some):
-                    flat = [block for i in some for block in batch[i]]
-                    article = shared.value.label(block_inputs(flat), lengths[some]) >= 0.5
-                    at = 0
-                    for i in some:
-                        texts[i] = "\n\n".join(t for (_, t), a in zip(batch[i], article[at:at + lengths[i]]) if a)
-                        at += lengths[i]
+            for some in _side_by_side(lengths):
+                article = shared.value.label([batch[i] for i in some]) >= 0.5
+                at = 0
+                for i in some:
+                    texts[i] = "\n\n".join(t for (_, t), a in zip(batch[i], article[at:at + lengths[i]]) if a)
+                    at += lengths[i]
             found += texts
         return {"text": found, "n_chars": [len(t) for t in found]}
 

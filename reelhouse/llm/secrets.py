@@ -31,7 +31,8 @@ class Rule:
     """A kind of secret: leftmost non-overlapping matches of ``pattern`` whose ``group`` has ``least`` characters.
 
     ``trigger`` is a form, without look-around, that ends somewhere in every
-    kept match; the automaton looks for it.
+    kept match; the automaton looks for it.  A match lies within a line;
+    ``rest`` matches what belongs to the secret after it, over any lines.
     """
 
     kind: str
@@ -39,6 +40,7 @@ class Rule:
     trigger: str
     group: int = 0
     least: int = 1
+    rest: str = ""
 
 
 _KEY = "|".join(map(either_case, ("password", "passwd", "secret", "token", "api_?key")))
@@ -48,13 +50,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", 0, 18),
     Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", 0, 16),
 )
+# What follows the header of a private key: everything up to its footer, or its lines of base64 if that is missing.
+_KEY_BODY = (r"(?s:(?:(?!-----).)*+-----END [A-Z ]*PRIVATE KEY-----)"
+             r"|(?:\s*+(?:(?:Proc-Type|DEK-Info):[^\n]*|[A-Za-z0-9+/]{32,}+=*+))*+(?:\s*+[A-Za-z0-9+/]++={1,2})?")
 # public prefixes of issued tokens, and the header of a private key
 TOKEN_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36}", r"gh[pousr]_[A-Za-z0-9]"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", r"xox[abprs]-"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}", r"AIza[A-Za-z0-9_-]"),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]+\.eyJ"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]+\.eyJ"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----", rest=_KEY_BODY),
 )
 RULES = BASE_RULES + TOKEN_RULES
 
@@ -75,6 +80,7 @@ def find_secrets(docs: DataFrame, text: str, rules: tuple[Rule, ...] = RULES, ma
     """
     automaton = Automaton({r.kind: r.trigger for r in rules})
     compiled = [(i, r, re.compile(r.pattern)) for i, r in enumerate(rules)]
+    rests = {i: re.compile(r.rest.encode()) for i, r in enumerate(rules) if r.rest}
 
     def compute(texts: pa.Array) -> dict:
         data, starts = utf8(texts)
@@ -97,7 +103,12 @@ def find_secrets(docs: DataFrame, text: str, rules: tuple[Rule, ...] = RULES, ma
                     row, counted, points = new_row, int(begin[new_row]), 0
                 points += len(raw[counted:start].decode())
                 counted = start
-                spans = _line_spans(raw[start:end].decode(), [c for c in compiled if kinds >> c[0] & 1])
+                line = raw[start:end].decode()
+                spans = _line_spans(line, [c for c in compiled if kinds >> c[0] & 1])
+                for n, (s, k, e) in enumerate(spans):
+                    if k in rests:
+                        rest = rests[k].match(raw, start + len(line[:e].encode()), int(begin[row + 1]) - 1)
+                        spans[n] = s, k, e + (len(rest[0].decode()) if rest else 0)
                 if spans:
                     found.setdefault(first + row, []).extend((s + points, k, e + points) for s, k, e in sorted(spans))
                 i = after
