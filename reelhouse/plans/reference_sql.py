@@ -547,3 +547,28 @@ SELECT m.movie_id, m.id, m.title, m.original_language, CAST(year(m.release_date)
     for kind, column in (("genre", "genres"), ("company", "companies"), ("country", "countries"), ("language", "languages"))) + """,
        coalesce(r.ratings, 0) AS ratings, r.average_rating, r.latest_rating
 FROM silver_movies m LEFT JOIN rated r ON r.id = m.id"""
+
+RATING_TRAINING_FEATURES_SQL = _with(SILVER_RATINGS_CTE, FACT_RATINGS_CTE, SILVER_MOVIES_CTE, GENRE_EXTRACTED_CTE) + """,
+listed AS (
+  SELECT l.movieId, list(DISTINCT g.genre_id) AS genres
+  FROM links l JOIN silver_movies m ON m.id = l.tmdbId JOIN genre_extracted g ON g.movie_id = m.movie_id
+  WHERE g.genre_id IS NOT NULL GROUP BY 1
+),
+usable AS (
+  SELECT f.*, coalesce(genres, []) AS genres FROM fact_ratings f LEFT JOIN listed USING (movieId)
+  WHERE rating BETWEEN 0.5 AND 5 AND rating_date IS NOT NULL
+),
+shared AS (
+  SELECT a.rating_id, avg(b.rating) AS user_genre_average
+  FROM usable a JOIN usable b ON a.userId = b.userId AND b.rating_date < a.rating_date AND list_has_any(a.genres, b.genres) GROUP BY 1
+)
+SELECT rating_id, userId, movieId, rating, rating_date, count(*) OVER of_user AS user_ratings, avg(rating) OVER of_user AS user_average,
+       count(*) OVER of_movie AS movie_ratings, avg(rating) OVER of_movie AS movie_average, user_genre_average
+FROM usable LEFT JOIN shared USING (rating_id)
+WINDOW of_user AS (PARTITION BY userId ORDER BY rating_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       of_movie AS (PARTITION BY movieId ORDER BY rating_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""
+
+#: All columns of the film master but its key, which depends on earlier loads.
+FILM_MASTER_SQL = _with(SILVER_MOVIES_CTE) + """
+SELECT id, count(*) OVER (PARTITION BY id) AS copies, movie_id, * EXCLUDE (id, movie_id) FROM silver_movies WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY vote_count DESC NULLS LAST, movie_id) = 1"""
