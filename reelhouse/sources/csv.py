@@ -58,10 +58,10 @@ def read_quoted(spark: SparkSession, path: str, ddl: str, encoding: str = "UTF-8
             .csv(path))
 
 
-def write_quoted(df: DataFrame, path: str, encoding: str = "UTF-16") -> None:
+def write_quoted(df: DataFrame, path: str, encoding: str = "UTF-16", mode: str = "overwrite") -> None:
     """Write a headed export in ``encoding``: NULL as an empty unquoted field, empty
     text as ``""``, and fields holding commas, quotes or line breaks quoted."""
-    (df.write.mode("overwrite")
+    (df.write.mode(mode)
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')

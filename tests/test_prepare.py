@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from reelhouse.plans import gold, jobs, prepare
 from reelhouse.plans.layers import Layers
-from reelhouse.sources.schemas import MOVIE_METADATA_COLUMNS
+from reelhouse.plans.warehouse import Warehouse
+from reelhouse.sources.csv import read_quoted, write_quoted
+from reelhouse.sources.schemas import BRONZE_DDL, MOVIE_METADATA_COLUMNS
 
 DDL = ", ".join(f"{c} string" for c in MOVIE_METADATA_COLUMNS)
 
@@ -88,3 +92,39 @@ def test_transcode_keeps_every_character(spark):
     raw = open([os.path.join(folder, "utf16", f) for f in os.listdir(os.path.join(folder, "utf16"))
                 if f.endswith(".csv")][0], "rb").read()
     assert raw[:2] in (b"\xfe\xff", b"\xff\xfe") or raw[1:2] == b"\x00" or raw[:1] == b"\x00"
+
+
+def test_exports_are_cleaned_once_and_rejects_stay_as_they_were(spark, data_dir, tmp_path):
+    raw, files = {}, {}
+    for name in prepare.EXPORTS:
+        raw[name] = spark.read.schema(BRONZE_DDL[name]).parquet(f"{data_dir}/odd/{name}.parquet")
+        files[name] = str(tmp_path / name)
+    odd_ids = spark.createDataFrame([("[]", "[]", None), ("[]", " NaN", "none"), ("", "[{'id': 1}]", "12\n"), (None, None, "7")], BRONZE_DDL["credits"])
+    raw["credits"] = raw["credits"].unionByName(odd_ids)
+    for name, frame in raw.items():
+        write_quoted(frame, files[name], "UTF-8")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    report = prepare.prepare_source_files(spark, files, first).collect()
+    wanted = {"movie_metadata": prepare.empty_placeholders(prepare.repair_scalars(prepare.repair_json_lists(raw["movie_metadata"]))),
+              "credits": prepare.empty_placeholders(raw["credits"]),
+              "keywords": prepare.empty_placeholders(prepare.repair_json_lists(raw["keywords"], ("keywords",)), columns=("keywords",))}
+    for name, frame in raw.items():
+        before, after = [tuple(r) for r in frame.collect()], [tuple(r) for r in wanted[name].collect()]
+        needed = [frame.columns.index(c) for c in prepare.EXPORTS[name][0]]
+        kept = [n for n, row in enumerate(after) if all(row[i] is not None for i in needed)]
+        assert Counter(tuple(r) for r in prepare.read_export(spark, first, name).collect()) == Counter(after[n] for n in kept)
+        rejected = read_quoted(spark, f"{first}/rejected/{name}", BRONZE_DDL[name], "UTF-16").collect()
+        assert Counter(map(tuple, rejected)) == Counter(before) - Counter(before[n] for n in kept)
+        for i, column in enumerate(frame.columns):
+            changed = [after[n][i] for n in kept if before[n][i] != after[n][i]]
+            row = next(r for r in report if (r.table_name, r.column_name) == (name, column))
+            emptied = sum(v is None for v in changed)
+            assert row[2:] == (len(kept), len(before) - len(kept), len(changed) - emptied, emptied), (name, column)
+    clean = {}
+    for name in raw:
+        write_quoted(prepare.read_export(spark, first, name), str(tmp_path / f"{name}-again"), "UTF-8")
+        clean[name] = str(tmp_path / f"{name}-again")
+    assert all(tuple(r[3:]) == (0, 0, 0) for r in prepare.prepare_source_files(spark, clean, second, "UTF-8").collect())
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    landed = warehouse.load_bronze(table_sources={name: prepare.read_export(spark, first, name) for name in raw}).collect()
+    assert {r.table_name: r.row_count for r in landed} == {r.table_name: r.written_rows for r in report}
