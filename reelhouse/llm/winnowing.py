@@ -23,6 +23,7 @@ from reelhouse.operators.keys import key_partitions
 GRAM = 16  # a power of two
 WINDOW = 16  # a power of two
 BUCKET_BYTES = 16 << 20
+MOST_BUCKETS = 20_000  # beyond that, buckets grow instead; a task reads its bucket as a sorted stream
 SLICE_CHARS = 1 << 18
 _LAST = np.uint64(0xFFFFFFFF)
 
@@ -88,13 +89,13 @@ def written(hashes: np.ndarray, places: np.ndarray, begins: np.ndarray) -> list[
 def _in_key_order(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Rows (bucket, ahead, key, text) sorted so that each row's successor follows it in its bucket.
 
-    Buckets are ranges of the key that begin at keys of the table.  The first
+    Buckets are ranges of the key that begin at keys of the table, one to a task.  The first
     row of a bucket is also sent, marked ``ahead``, to the end of the bucket
     before it, and the first row of all to the end of the last.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("order"),
                        F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    parts = key_partitions(docs, BUCKET_BYTES)
+    parts = min(key_partitions(docs, BUCKET_BYTES), MOST_BUCKETS)
     shares = [i / parts for i in range(1, parts)] or [0.5]
     found = rows.agg(F.min("order").alias("least"), F.percentile_approx("order", shares, 10 * parts).alias("cuts")).first()
     least = found.least
@@ -108,7 +109,7 @@ def _in_key_order(docs: DataFrame, key: str, text: str) -> DataFrame:
         return pd.Series([[b, b - 1 if b else len(cuts)] if f else [b] for b, f in zip(own.tolist(), first.tolist())])
 
     return (rows.select(F.posexplode(buckets("order")).alias("ahead", "bucket"), "order", "key", "text")
-            .repartition(max(parts, 2), "bucket")
+            .repartitionById(len(cuts) + 1, "bucket")
             .sortWithinPartitions("bucket", "ahead", "order", F.xxhash64("text"))
             .select("bucket", "ahead", "key", "text"))
 
