@@ -31,14 +31,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def prose_weight(text: Column, size: Column) -> Column:
-    """Quality weight from 0.1 to 1: the nearer the mean word length is to running prose, the higher.
+def prose_weight(text: Column) -> Column:
+    """Quality weight from 0.1 to 1: the fewer characters are digits, punctuation or symbols, the higher.
 
-    Texts of one-letter filler or of endless tokens get low weights.
+    Prose of any script keeps a high weight, with spaces between its words or without.
     """
-    per_word = F.length(text) / F.greatest(size, F.lit(1))
-    return F.greatest(F.lit(0.1), F.coalesce(F.lit(1.0) / (1 + F.abs(F.log(F.greatest(per_word, F.lit(0.1)) / 6))),
-                                             F.lit(0.1)))
+    others = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", ""))
+    return F.greatest(F.lit(0.1), 1 - 4 * others / F.greatest(F.length(text), F.lit(1)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, most: float) -> DataFrame:
@@ -69,7 +68,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget: float,
 
 
 def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tuple[float, ...] = (5, 2, 1),
-                budget: float = 1.5, most: float = 2.0, slices: int = 4096, seed: int = 42) -> DataFrame:
+                budget: float = 1.5, most: float = 2.0, quality: Column | None = None, slices: int = 256,
+                seed: int = 42) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` to each document.
 
     ``copies`` says how often the mix takes the document: whole passes over
@@ -78,6 +78,9 @@ def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tupl
     brings the source nearest to its target.  Keys depend only on ``seed``,
     ``key`` and the text, so reruns agree, and rows equal in both are taken or
     left together.  Null texts have size 0; null sources form one source.
+    ``quality`` is each document's weight in the selection, ``prose_weight`` by default; documents
+    without a positive weight come last.  Slices divide each doubling of the keys into ``slices``
+    parts: whatever the weights, none gets more than about a thousandth of the documents of a weight.
     Columns of these names in ``docs`` are replaced.
     """
     checkpoint_dir(docs.sparkSession)
@@ -85,13 +88,14 @@ def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tupl
     size = word_count(F.col("text"))
     draw = F.struct(
         (-F.log((F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(1 << 52)) + 0.5) / (1 << 52))
-         / prose_weight(F.col("text"), F.col("size"))).alias("at"),
+         / F.col("quality")).alias("at"),
         F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("text")).alias("tie"))
     drawn = (docs.select(whole_row(docs.drop(*new)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
-                         F.col(source).alias("source"))
+                         F.col(source).alias("source"),
+                         F.greatest(prose_weight(F.col(text)) if quality is None else quality, F.lit(1e-6)).alias("quality"))
              .withColumn("size", size).withColumn("draw", draw))
-    rows = drawn.select("source", "size", "draw").withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("draw.at"))) * slices)).checkpoint()
+    own_slice = F.floor(F.log2("draw.at") * slices)
+    rows = drawn.select("source", "size", "draw").withColumn("slice", own_slice).checkpoint()
 
     parts = rows.groupBy("source", "slice").agg(F.sum("size").alias("part_size")).checkpoint()
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, budget, most)
@@ -116,7 +120,6 @@ def mix_sources(docs: DataFrame, key: str, text: str, source: str, weights: tupl
     cuts = (targets.join(meeting.select(F.col("s").alias("m"), "at_slice"), F.col("source").eqNullSafe(F.col("m")), "left")
             .join(last, F.col("source").eqNullSafe(F.col("s")), "left")
             .select(F.col("source").alias("of"), "source_size", "target", "passes", "at_slice", "last_draw").checkpoint())
-    own_slice = F.floor((1 - F.exp(-F.col("draw.at"))) * slices)
     selected = F.coalesce((own_slice < F.col("at_slice")) | (F.col("draw") <= F.col("last_draw")), F.lit(False))
     return (drawn.join(small_side(cuts), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copies", (F.col("passes") + selected.cast("int")).cast("int"))
