@@ -6,87 +6,31 @@ from the future, and later ratings never change the figures of earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.earlier import with_earlier
 from reelhouse.plans.analytics import film_genres, reached_from
 from reelhouse.plans.layers import Layers
 from reelhouse.sources.sinks import store
 
 
-def with_earlier_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """``sums`` (keys, rating_date, rows, total) with ``earlier_rows`` and ``earlier_total``.
-
-    They add up the rows of the same keys at strictly earlier times, NULL if there are none.
-    One window runs over the days of a key and one over the times of a day, so no task sorts the
-    whole history of a key, however many ratings it has.
-    """
-    dated = sums.withColumn("day", F.to_date("rating_date"))
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (dated.groupBy(*keys, "day").agg(F.sum("rows").alias("day_rows"), F.sum("total").alias("day_total"))
-            .select(*keys, "day", F.sum("day_rows").over(earlier_days).alias("rows_before"),
-                    F.sum("day_total").over(earlier_days).alias("total_before")))
-    same_day = (f"OVER (PARTITION BY {', '.join(keys)}, day ORDER BY rating_date "
-                "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
-    dated = dated.withColumns({"rows_today": F.expr(f"sum(rows) {same_day}"), "total_today": F.expr(f"sum(total) {same_day}")})
-
-    def both(a: str, b: str):
-        return F.coalesce(F.col(a) + F.col(b), a, b)
-
-    return (dated.join(days, [*keys, "day"])
-            .withColumns({"earlier_rows": both("rows_before", "rows_today"), "earlier_total": both("total_before", "total_today")})
-            .drop("day", "rows_before", "total_before", "rows_today", "total_today"))
-
-
-def _sums(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("total"))
-
-
-def movie_figures(usable: DataFrame) -> DataFrame:
-    """Per movieId and time: earlier ratings of the movie and their mean."""
-    return with_earlier_sums(_sums(usable, ["movieId", "rating_date"]), ["movieId"]).select(
-        "movieId", "rating_date", F.col("earlier_rows").alias("movie_ratings"),
-        (F.col("earlier_total") / F.col("earlier_rows")).alias("movie_average"))
-
-
-def user_figures(usable: DataFrame) -> DataFrame:
-    """Per userId, time and genres: earlier ratings of the user, their mean, and the mean of those that share a genre.
-
-    A rating that shares several genres counts once.  By inclusion and exclusion, the ratings that share any
-    of the genres are those that have one of them, less those that have two, plus those that have three, and so
-    on.  So each rating is added up under every subset of its genres, 2 to the power of their number; the empty
-    subset gives the figures over all ratings.  Films have a handful of genres, so the rows stay in
-    proportion to the ratings, and no rating is paired with another.
-    """
-    keys = ["userId", "rating_date", "genres"]
-    masks = F.expr("sequence(0L, shiftleft(1L, size(genres)) - 1)")
-    subsets = (_sums(usable, keys).withColumn("mask", F.explode(masks))
-               .withColumn("subset", F.filter("genres", lambda _, place: F.getbit("mask", place) == 1)))
-    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    everything = F.size("subset") == 0
-    found = with_earlier_sums(subsets, ["userId", "subset"]).groupBy(*keys).agg(
-        F.sum(F.when(everything, F.col("earlier_rows"))).alias("user_ratings"),
-        F.sum(F.when(everything, F.col("earlier_total"))).alias("user_total"),
-        F.sum(F.when(~everything, sign * F.col("earlier_rows"))).alias("genre_ratings"),
-        F.sum(F.when(~everything, sign * F.col("earlier_total"))).alias("genre_total"))
-    return found.select(*keys, "user_ratings", (F.col("user_total") / F.col("user_ratings")).alias("user_average"),
-                        F.when(F.col("genre_ratings") > 0, F.col("genre_total") / F.col("genre_ratings")).alias("user_genre_average"))
-
-
 def rating_training_features(facts: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating from 0.5 to 5 with a known time, beside counts and means over what was rated before it.
 
     Repeated rows count separately.  Means are NULL where nothing came before.  A movie's genres
-    are the curated genres of all catalogue rows that its link leads to.
+    are the curated genres of all catalogue rows that its link leads to; they go to the ratings as one short
+    text per movie, so the ratings are shuffled only by movie and by user.
     """
-    genres = reached_from(links, film_genres(movies)).groupBy("movieId").agg(F.array_sort(F.collect_set("genre_id")).alias("genres"))
+    genres = (reached_from(links, film_genres(movies)).groupBy("movieId")
+              .agg(F.array_join(F.array_sort(F.collect_set("genre_id")), ",").alias("genres")))
     usable = (facts.where(F.col("rating").between(0.5, 5) & F.col("rating_date").isNotNull())
-              .join(genres, "movieId", "left").withColumn("genres", F.coalesce("genres", F.array().cast("array<int>"))))
-    joined = (usable.join(user_figures(usable), ["userId", "rating_date", "genres"], "left")
-              .join(movie_figures(usable), ["movieId", "rating_date"], "left"))
-    return joined.select("rating_id", "userId", "movieId", "rating", "rating_date",
-                         F.coalesce("user_ratings", F.lit(0)).cast("bigint").alias("user_ratings"), "user_average",
-                         F.coalesce("movie_ratings", F.lit(0)).cast("bigint").alias("movie_ratings"), "movie_average", "user_genre_average")
+              .join(F.broadcast(genres), "movieId", "left").withColumn("genres", F.coalesce("genres", F.lit(""))))
+    by_movie = with_earlier(usable, "movieId", "rating_date", "rating", ("movie_ratings", "movie_average", "_"), source=usable).drop("_")
+    by_user = with_earlier(by_movie, "userId", "rating_date", "rating", ("user_ratings", "user_average", "user_genre_average"), "genres",
+                           source=usable)
+    return by_user.select("rating_id", "userId", "movieId", "rating", "rating_date", "user_ratings", "user_average",
+                          "movie_ratings", "movie_average", "user_genre_average")
 
 
 def job_rating_training_features(spark: SparkSession, location: str) -> DataFrame:

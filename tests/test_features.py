@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from reelhouse.operators.earlier import with_earlier
 from reelhouse.plans.features import rating_training_features
 
 FACTS = "rating_id long, userId long, movieId long, rating double, rating_date timestamp_ntz"
@@ -46,3 +47,25 @@ def test_figures_cover_strictly_earlier_ratings(spark):
     earlier = features([r for r in rows if r[4] and r[4] < moment])
     assert earlier == {n: r for n, r in found.items() if r[4] < moment} and earlier
     assert features([]) == {}
+
+
+def test_a_long_history_is_read_in_slices_with_the_same_figures(spark):
+    rng = random.Random(7)
+    rows = [(n, rng.choice((1, 1, 1, 2, 3)), datetime(2016, 1, 1) + timedelta(days=rng.randrange(12), seconds=rng.randrange(3)),
+             float(rng.randrange(1, 6)), rng.choice(("", "10", "10,11", "11,12", "10,11,12"))) for n in range(300)]
+    table = spark.createDataFrame(rows, "n long, key long, at timestamp_ntz, value double, labels string")
+    for most in (20, 1000):
+        found = {r.n: tuple(r)[5:] for r in with_earlier(table, "key", "at", "value", ("rows", "mean", "alike"), "labels", slice_rows=most).collect()}
+        assert len(found) == len(rows)
+        for n, key, at, _, labels in rows:
+            before = [r for r in rows if r[1] == key and r[2] < at]
+            alike = [r[3] for r in before if set(filter(None, r[4].split(","))) & set(labels.split(","))]
+            assert found[n] == (len(before), _mean([r[3] for r in before]), _mean(alike))
+
+
+def test_ratings_are_not_multiplied_on_their_way(spark):
+    """A rating is shuffled by movie and by user, and never once for every set of its genres."""
+    facts = spark.createDataFrame([(1, 1, 1, 3.0, datetime(2016, 1, 1))], FACTS)
+    plan = rating_training_features(facts, spark.createDataFrame([(1, 1)], "movieId long, tmdbId long"),
+                                    spark.createDataFrame([(1, None)], "id int, genres string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and "shiftleft" not in plan and "Window" not in plan
