@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.keys import with_sequence_key
+from reelhouse.operators.keys import key_partitions, with_sequence_key
 from reelhouse.plans import gold, silver
 
 
@@ -55,3 +55,8 @@ def test_numbering_keeps_rows_spread_over_partitions(spark):
     keyed = with_sequence_key(df, "k", ["a", "b"], 6)
     sizes = keyed.rdd.glom().map(len).collect()
     assert len(sizes) >= 4 and max(sizes) < 5000
+
+
+def test_partitions_for_numbering_grow_with_the_table(spark):
+    for rows in (60_000_000, 600_000_000):  # only their size is estimated; rows take over ten times as much when sorted
+        assert rows * 8 / key_partitions(spark.range(rows)) <= 16 << 20
