@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import cut, int_field, parse_swapped_list
+from reelhouse.operators.keys import key_partitions
 from reelhouse.operators.topk import top_k_per_group
 from reelhouse.plans.gold import CURATED_GENRES
 from reelhouse.plans.layers import Layers
@@ -341,18 +342,20 @@ def sample_ratings_by_user(ratings: DataFrame, fraction: float = 0.01, seed: int
 # ---------------------------------------------------------------- approximate statistics
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per movie: estimated distinct raters (HyperLogLog++ with partial aggregation).
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 20_000) -> DataFrame:
+    """Per movie: distinct raters, estimated (HyperLogLog++ with partial aggregation) for much-rated movies.
 
-    Movies whose estimate is small get an exact count from their own rows,
-    which are few by construction.
+    A sketch takes as much memory as thousands of ratings, and a task holds one per movie.  So only movies
+    with more than ``exact_below`` ratings get one; the raters of the others are counted exactly.
     """
-    est = ratings.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_below).select("movieId")
-    exact = (ratings.join(small, "movieId", "left_semi").select("movieId", "userId").distinct()
-             .groupBy("movieId").agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, "movieId", "left")
-    return out.select("movieId", F.coalesce("exact", "est").cast("bigint").alias("raters"))
+    much = F.broadcast(ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"))
+                       .where(F.col("rows") > exact_below).select("movieId"))
+    estimated = (ratings.join(much, "movieId", "left_semi").groupBy("movieId")
+                 .agg(F.approx_count_distinct("userId", rsd).alias("raters")))
+    exact = (ratings.join(much, "movieId", "left_anti").select("movieId", "userId")
+             .repartition(key_partitions(ratings), "movieId", "userId").distinct()
+             .groupBy("movieId").agg(F.count(F.lit(1)).alias("raters")))
+    return estimated.unionByName(exact)
 
 
 def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:

@@ -29,6 +29,13 @@ def test_approx_distinct_raters_bounds(layers):
         assert got[m] == n if n <= 100 else abs(got[m] - n) <= 0.05 * n
 
 
+def test_only_much_rated_movies_get_a_sketch(spark):
+    ratings = spark.range(9000).selectExpr("id % 4500 AS userId", "1L AS movieId").union(spark.range(30).selectExpr("id % 7", "2L"))
+    assert sorted(map(tuple, analytics.approx_distinct_raters(ratings).collect())) == [(1, 4500), (2, 7)]
+    much, few = sorted(map(tuple, analytics.approx_distinct_raters(ratings, exact_below=1000).collect()))
+    assert abs(much[1] - 4500) <= 225 and few == (2, 7)
+
+
 def test_approx_heavy_hitters_bounds(layers):
     r = layers.typed_ratings
     n = r.count()
