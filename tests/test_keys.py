@@ -60,3 +60,9 @@ def test_numbering_keeps_rows_spread_over_partitions(spark):
 def test_partitions_for_numbering_grow_with_the_table(spark):
     for rows in (60_000_000, 600_000_000):  # only their size is estimated; rows take over ten times as much when sorted
         assert rows * 8 / key_partitions(spark.range(rows)) <= 16 << 20
+
+
+def test_partitions_for_numbering_a_join_follow_its_tables(spark):
+    left, right = (spark.range(60_000_000).withColumnRenamed("id", name) for name in ("a", "b"))
+    joined = left.join(right, F.col("a") == F.col("b"))  # only its size is estimated
+    assert 60_000_000 * 8 <= key_partitions(joined) * (16 << 20) <= 60_000_000 * 40
