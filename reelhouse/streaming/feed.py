@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_to_timestamp
+from reelhouse.operators.keys import in_small_partitions
 from reelhouse.sources.schemas import RATING_FEED_DDL
 from reelhouse.sources.sinks import LayerStore
 
@@ -45,7 +46,7 @@ STATE_COLUMNS = ["userId", "movieId", "rating", "rated_at", "deleted", "src", "e
 
 def snapshot_rows(ratings: DataFrame) -> DataFrame:
     """Typed ratings reduced to one row per pair: greatest timestamp, then greatest rating."""
-    best = ratings.groupBy("userId", "movieId").agg(
+    best = in_small_partitions(ratings, "userId", "movieId").groupBy("userId", "movieId").agg(
         F.max(F.struct(F.col("timestamp"), F.col("rating"))).alias("s"))
     return best.select(
         "userId", "movieId", F.col("s.rating").alias("rating"),
@@ -60,7 +61,7 @@ def feed_rows(feed: DataFrame) -> DataFrame:
     Redelivered copies are identical, so the maximum is the same with or
     without them and no separate de-duplication pass is needed.
     """
-    best = feed.groupBy("userId", "movieId").agg(
+    best = in_small_partitions(feed, "userId", "movieId").groupBy("userId", "movieId").agg(
         F.max(F.struct("rated_at", "event_id", "op", "rating")).alias("e"))
     upsert = F.col("e.op") == "upsert"
     return best.select(
@@ -76,7 +77,7 @@ def merge_rows(*frames: DataFrame) -> DataFrame:
     rows = frames[0].select(*STATE_COLUMNS)
     for f in frames[1:]:
         rows = rows.unionByName(f.select(*STATE_COLUMNS))
-    best = rows.groupBy("userId", "movieId").agg(F.max(F.struct(
+    best = in_small_partitions(rows, "userId", "movieId").groupBy("userId", "movieId").agg(F.max(F.struct(
         "src", "ev_at", "ev_id", "rating", "rated_at", "deleted")).alias("w"))
     return best.select("userId", "movieId", "w.rating", "w.rated_at", "w.deleted", "w.src", "w.ev_at",
                        "w.ev_id")

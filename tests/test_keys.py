@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import key_partitions, with_sequence_key
 from reelhouse.plans import gold, silver
+from reelhouse.streaming import feed
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8, 50])
@@ -66,3 +68,12 @@ def test_partitions_for_numbering_a_join_follow_its_tables(spark):
     left, right = (spark.range(60_000_000).withColumnRenamed("id", name) for name in ("a", "b"))
     joined = left.join(right, F.col("a") == F.col("b"))  # only its size is estimated
     assert 60_000_000 * 8 <= key_partitions(joined) * (16 << 20) <= 60_000_000 * 40
+
+
+@pytest.mark.parametrize("report", [feed.snapshot_rows])
+def test_partitions_for_grouping_grow_with_the_ratings(spark, report):
+    ratings = spark.range(600_000_000).selectExpr(  # only their size is estimated
+        "id AS userId", "id AS movieId", "3.5D AS rating", "id AS timestamp", "timestamp_ntz'2015-01-01' AS rating_date")
+    plan = report(ratings)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert parts and min(parts) * (16 << 20) >= 600_000_000 * 8
