@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import cut, int_field, parse_swapped_list
-from reelhouse.operators.keys import key_partitions
+from reelhouse.operators.keys import in_small_partitions, key_partitions
 from reelhouse.operators.topk import top_k_per_group
 from reelhouse.plans.gold import CURATED_GENRES
 from reelhouse.plans.layers import Layers
@@ -299,6 +299,9 @@ def top_movies_per_year(times: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("year").cast("int"), "rank", "movieId", "ratings")
 
 
+SESSION_BYTES = 4 << 20  # of Parquet files a partition: a task groups its ratings twice and sorts them as well
+
+
 def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: str = "hour") -> DataFrame:
     """Per user: maximal runs of ratings each at most ``gap_minutes`` after the previous.
 
@@ -309,8 +312,9 @@ def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: st
     active hour of a user.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    dated = (times.where(F.col("rating_date").isNotNull()).groupBy("userId", "rating_date")
-             .agg(F.count(F.lit(1)).alias("_rows")).withColumn("_slice", F.date_trunc(slice_unit, "rating_date")))
+    sliced = times.where(F.col("rating_date").isNotNull()).withColumn("_slice", F.date_trunc(slice_unit, "rating_date"))
+    dated = (in_small_partitions(sliced.select("userId", "_slice", "rating_date"), "userId", "_slice", target_bytes=SESSION_BYTES)
+             .groupBy("userId", "_slice", "rating_date").agg(F.count(F.lit(1)).alias("_rows")))
     w = Window.partitionBy("userId", "_slice").orderBy("rating_date")
     prev = F.lag("rating_date").over(w)
     starts = dated.withColumn("_new", F.when(prev.isNull() | (F.col("rating_date") > prev + gap), 1)
@@ -321,7 +325,7 @@ def user_rating_sessions(times: DataFrame, gap_minutes: int = 30, slice_unit: st
         F.sum("_rows").alias("n"))
     w2 = Window.partitionBy("userId").orderBy("start", "end")
     prev_end = F.max("end").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    chained = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1)
+    chained = in_small_partitions(pieces, "userId", target_bytes=SESSION_BYTES).withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1)
                                 .otherwise(0))
     chained = chained.withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     return chained.groupBy("userId", "_session").agg(

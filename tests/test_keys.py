@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import key_partitions, with_sequence_key
-from reelhouse.plans import gold, silver
+from reelhouse.plans import analytics, gold, silver
 from reelhouse.streaming import feed
 
 
@@ -70,10 +70,11 @@ def test_partitions_for_numbering_a_join_follow_its_tables(spark):
     assert 60_000_000 * 8 <= key_partitions(joined) * (16 << 20) <= 60_000_000 * 40
 
 
-@pytest.mark.parametrize("report", [feed.snapshot_rows])
+@pytest.mark.parametrize("report", [feed.snapshot_rows, analytics.user_rating_sessions])
 def test_partitions_for_grouping_grow_with_the_ratings(spark, report):
     ratings = spark.range(600_000_000).selectExpr(  # only their size is estimated
-        "id AS userId", "id AS movieId", "3.5D AS rating", "id AS timestamp", "timestamp_ntz'2015-01-01' AS rating_date")
+        "id AS userId", "id AS movieId", "3.5D AS rating", "id AS timestamp",
+        "timestampadd(SECOND, id, timestamp_ntz'2015-01-01') AS rating_date")
     plan = report(ratings)._jdf.queryExecution().executedPlan().toString()
     parts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
     assert parts and min(parts) * (16 << 20) >= 600_000_000 * 8
