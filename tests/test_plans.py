@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from reelhouse.operators.similarity import near_duplicate_pairs
 from reelhouse.plans import analytics, gold, jobs
 
 
@@ -40,3 +43,10 @@ def test_list_unnesting_needs_no_shuffle(spark, sf001):
     plan = _plan(gold.company_extracted(stored))
     assert "Generate" in plan and "Exchange" not in plan and "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(production_companies)]" in plan
+
+
+def test_near_duplicate_words_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(1, "a b c d e"), (2, "e d c b a"), (3, "a b c d e f"), (4, "x y")], "k long, text string")
+    pairs = near_duplicate_pairs(rows, "k", F.col("text"))
+    assert sorted((r.key_a, r.key_b) for r in pairs.collect()) == [(1, 2), (1, 3), (2, 3)]
+    assert "Broadcast" not in _plan(pairs)
