@@ -40,9 +40,12 @@ def link_movies(links: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ratings_with_movies(facts: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each rating with its link's tmdbId and every matching silver movie row."""
+    """Each rating with its link's tmdbId and every matching silver movie row.
+
+    Tasks hold their part of the linked movies and stream the ratings past it, which a merge join would sort.
+    """
     lm = link_movies(links, movies)
-    out = facts.join(lm, "movieId", "left")
+    out = facts.join(lm.hint("shuffle_hash"), "movieId", "left")
     return out.select("rating_id", "userId", "movieId", "rating", "rating_date", "tmdbId",
                       "movie_id", "title")
 

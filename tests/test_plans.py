@@ -50,3 +50,13 @@ def test_near_duplicate_words_do_not_pass_through_the_driver(spark):
     pairs = near_duplicate_pairs(rows, "k", F.col("text"))
     assert sorted((r.key_a, r.key_b) for r in pairs.collect()) == [(1, 2), (1, 3), (2, 3)]
     assert "Broadcast" not in _plan(pairs)
+
+
+def test_ratings_stream_past_their_movies(spark):
+    facts = spark.createDataFrame([(1, 1, 10, 3.0, None), (2, 1, 11, 4.0, None)],
+                                  "rating_id long, userId long, movieId long, rating double, rating_date timestamp_ntz")
+    links = spark.createDataFrame([(10, 7)], "movieId long, tmdbId long")
+    movies = spark.createDataFrame([(1, 7, "A"), (2, 7, "B")], "movie_id long, id long, title string")
+    joined = analytics.ratings_with_movies(facts, links, movies)
+    assert sorted((r.rating_id, r.title or "") for r in joined.collect()) == [(1, "A"), (1, "B"), (2, "")]
+    assert "ShuffledHashJoin [movieId" in _plan(joined)
