@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.similarity import near_duplicate_pairs
 from reelhouse.plans import analytics, gold, jobs
+from reelhouse.plans.recommend import unseen_candidates
 
 
 def _plan(df) -> str:
@@ -60,3 +61,14 @@ def test_ratings_stream_past_their_movies(spark):
     joined = analytics.ratings_with_movies(facts, links, movies)
     assert sorted((r.rating_id, r.title or "") for r in joined.collect()) == [(1, "A"), (1, "B"), (2, "")]
     assert "ShuffledHashJoin [movieId" in _plan(joined)
+
+
+def test_recommendation_candidates_are_not_shuffled(spark):
+    seen = {1: {1, 2}, 2: {5}, 3: {1, 2, 3, 4, 5, 6}}
+    pairs = spark.createDataFrame([(u, m) for u, ms in seen.items() for m in ms], "userId long, movieId long")
+    ranking = spark.createDataFrame([(m, m) for m in range(1, 7)], "movieId long, place long")
+    candidates = unseen_candidates(pairs, ranking, 2)
+    expected = {(u, m) for u, ms in seen.items() for m in range(1, min(6, len(ms) + 2) + 1) if m not in ms}
+    assert {(r.userId, r.movieId) for r in candidates.collect()} == expected
+    above, unfolded, _ = _plan(candidates).partition("Generate explode")
+    assert unfolded and "Exchange" not in above
