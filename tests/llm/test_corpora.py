@@ -218,6 +218,18 @@ def test_passages_around_a_common_phrase(spark):
     assert {(r.other_id, r.doc_id) for r in got} == want
 
 
+def test_every_two_near_copies_meet(spark):
+    rng = random.Random(12)
+    say = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    passage = say(100)
+    docs = [say(30) + passage[:at] + ["other"] + passage[at + 1:] + say(30) for at in range(40, 60)]
+    want = {(i, j) for i in range(10) for j in range(10, 20)}  # these have no 50 equal words in a row
+    assert all(matches(_shingles(docs[i]), _shingles(docs[j]), 0.8, 46) for i, j in want)
+    rows = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert want <= {(r.other_id, r.doc_id) for r in got}
+
+
 def test_many_passages_of_two_documents():
     rng = np.random.default_rng(9)
     a, b = (rng.integers(0, 1 << 31, 1200 * 70).astype(np.int32) for _ in range(2))
